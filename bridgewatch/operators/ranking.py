@@ -28,23 +28,24 @@ def running_sum(
     and including this row, in (bucket, *order) order.
 
     ``bucket`` must not decrease along ``order``, so that the ordering by
-    (bucket, *order) equals the ordering by ``order``.
+    (bucket, *order) equals the ordering by ``order``.  A sum that overflows
+    its type is null rather than an error.
     """
     keys = list(keys)
     staged = df.withColumn("_bucket", bucket).withColumn("_value", value)
-    totals = staged.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_bucket_total"))
+    totals = staged.groupBy(*keys, "_bucket").agg(F.try_sum("_value").alias("_bucket_total"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
         "_bucket",
-        F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0).cast(totals.schema["_bucket_total"].dataType)).alias(
+        F.coalesce(F.try_sum("_bucket_total").over(earlier), F.lit(0).cast(totals.schema["_bucket_total"].dataType)).alias(
             "_offset"
         ),
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         staged.join(offsets, [*keys, "_bucket"])
-        .withColumn(out, F.col("_offset") + F.sum("_value").over(within))
+        .withColumn(out, F.try_add(F.col("_offset"), F.try_sum("_value").over(within)))
         .drop("_bucket", "_value", "_offset")
     )
 
