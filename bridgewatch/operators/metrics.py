@@ -45,14 +45,18 @@ def classification_report(scored: DataFrame) -> DataFrame:
     def weighted(a, b):
         return _ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), n)
 
+    def row(name, p, r, f1, support):
+        return F.struct(
+            F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f1.alias("f1"),
+            support.cast("double").alias("support"),
+        )
+
+    c = F.col
     rows = F.array(
-        F.struct(F.lit("normal").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("attack").alias("class"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro_avg").alias("class"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, n),
-        F.struct(F.lit("weighted_avg").alias("class"), weighted("p0", "p1"), weighted("r0", "r1"),
-                 weighted("f0", "f1"), n),
+        row("normal", c("p0"), c("r0"), c("f0"), c("s0")),
+        row("attack", c("p1"), c("r1"), c("f1"), c("s1")),
+        row("macro_avg", (c("p0") + c("p1")) / 2, (c("r0") + c("r1")) / 2, (c("f0") + c("f1")) / 2, n),
+        row("weighted_avg", weighted("p0", "p1"), weighted("r0", "r1"), weighted("f0", "f1"), n),
     )
     return per.select(F.inline(rows)).select(
         "class", "precision", "recall", "f1", F.col("support").cast("long").alias("support")

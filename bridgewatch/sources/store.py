@@ -52,12 +52,16 @@ class RunStore:
         return path
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if p.startswith("file:"):
-            p = p[len("file:"):]
-        if "://" in p:
-            jvm = self.spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(p)
-            fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return fs.exists(hpath)
-        return os.path.exists(p)
+        return path_exists(self.spark, self.path(name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    if path.startswith("file:"):
+        return os.path.exists(path[len("file:"):])
+    if "://" in path:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    return os.path.exists(path)
