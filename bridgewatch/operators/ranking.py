@@ -29,7 +29,8 @@ def running_sum(
 
     ``bucket`` must not decrease along ``order``, so that the ordering by
     (bucket, *order) equals the ordering by ``order``.  A sum that overflows
-    its type is null rather than an error.
+    its type is null rather than an error.  Null keys form their own group,
+    as they do in a window partition.
     """
     keys = list(keys)
     staged = df.withColumn("_bucket", bucket).withColumn("_value", value)
@@ -43,9 +44,14 @@ def running_sum(
         ),
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in [*keys, "_bucket"]], "_offset")
+    cond = None
+    for k in [*keys, "_bucket"]:
+        c = staged[k].eqNullSafe(renamed[f"_o_{k}"])
+        cond = c if cond is None else cond & c
+    joined = staged.join(renamed, cond).drop(*[f"_o_{k}" for k in [*keys, "_bucket"]])
     return (
-        staged.join(offsets, [*keys, "_bucket"])
-        .withColumn(out, F.try_add(F.col("_offset"), F.try_sum("_value").over(within)))
+        joined.withColumn(out, F.try_add(F.col("_offset"), F.try_sum("_value").over(within)))
         .drop("_bucket", "_value", "_offset")
     )
 

@@ -17,3 +17,72 @@ def statement(name: str) -> str:
 def over_transfers(name: str) -> str:
     """The named statement with the clean transfer table defined in front."""
     return f"WITH transfers AS ({statement('clean_transfers')})\nSELECT * FROM ({statement(name)})"
+
+
+def over_alerts(name: str) -> str:
+    """The named statement with the accepted feed alerts defined in front."""
+    return f"WITH alerts AS ({statement('parse_alerts')})\nSELECT * FROM ({statement(name)})"
+
+
+def over_scores(name: str) -> str:
+    """The named statement with the stored model's scores defined in front."""
+    return f"WITH scored AS ({statement('score_windows')})\nSELECT * FROM ({statement(name)})"
+
+
+def projected(query: str, columns) -> str:
+    return f"SELECT {', '.join(columns)} FROM ({query})"
+
+
+_WINDOW = ["window_start", "window_end"]
+
+
+def oracles() -> dict[str, str]:
+    """Independent statements of what jobs return, by job name."""
+    wf = over_transfers("window_features")
+    return {
+        "ingest_transfers": statement("clean_transfers"),
+        "normalize_transfers": statement("normalize_transfers"),
+        "merge_feeds": statement("merge_feeds"),
+        "feed_coverage": statement("feed_coverage"),
+        "late_events": statement("late_events"),
+        "window_features": wf,
+        "window_tx_count": projected(wf, _WINDOW + ["tx_count"]),
+        "window_unique_senders": projected(wf, _WINDOW + ["unique_senders"]),
+        "window_unique_receivers": projected(wf, _WINDOW + ["unique_receivers"]),
+        "window_active_pairs": projected(wf, _WINDOW + ["active_pairs"]),
+        "window_rates": projected(wf, _WINDOW + ["avg_tx_per_sec", "max_tx_in_1sec"]),
+        "window_interarrival": projected(wf, _WINDOW + ["min_interarrival", "std_interarrival"]),
+        "window_concentration": projected(wf, _WINDOW + ["top_sender_share", "same_pair_ratio", "sender_entropy"]),
+        "window_hour_features": over_transfers("window_hour_features"),
+        "top_talkers": over_transfers("top_talkers"),
+        "interarrival_gaps": over_transfers("interarrival_gaps"),
+        "route_origin": over_transfers("route_origin"),
+        "route_destination": over_transfers("route_destination"),
+        "settle_bridge_transfers": over_transfers("settle_bridge_transfers"),
+        "settlement_actions": over_transfers("settlement_actions"),
+        "balances": over_transfers("balances"),
+        "total_supply": over_transfers("total_supply"),
+        "running_balances": over_transfers("running_balances"),
+        "allowances": statement("allowances"),
+        "unauthorized_calls": statement("unauthorized_calls"),
+        "to_base_amounts": statement("to_base_amounts"),
+        "to_token_amounts": over_transfers("to_token_amounts"),
+        "missed_mints": over_transfers("missed_mints"),
+        "stuck_redemptions": over_transfers("stuck_redemptions"),
+        "recovery_candidates": over_transfers("recovery_candidates"),
+        "scan_block_range": over_transfers("scan_block_range"),
+        "bridge_supply_check": over_transfers("bridge_supply_check"),
+        "poll_new_blocks": statement("poll_new_blocks"),
+        "parse_alerts": statement("parse_alerts"),
+        "recent_alerts": over_alerts("recent_alerts"),
+        "latest_attack": over_alerts("latest_attack"),
+        "alert_summary": over_alerts("alert_summary"),
+        "report_alert_history": over_alerts("alert_summary"),
+        "score_windows": statement("score_windows"),
+        "accuracy": over_scores("accuracy"),
+        "confusion_matrix": over_scores("confusion_matrix"),
+        "roc_auc": over_scores("roc_auc"),
+        "class_counts": statement("class_counts"),
+        "attack_type_counts": statement("attack_type_counts"),
+        "class_feature_means": statement("class_feature_means"),
+    }

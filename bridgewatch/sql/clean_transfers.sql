@@ -9,7 +9,7 @@ WITH copies AS (
          return_values."value" AS amount_text
   FROM copies
 ), valid AS (
-  SELECT *, CAST(amount_text AS DECIMAL(38,0)) AS amount
+  SELECT *, TRY_CAST(amount_text AS DECIMAL(38,0)) AS amount
   FROM norm
   WHERE sender IS NOT NULL AND receiver IS NOT NULL
     AND regexp_full_match(amount_text, '[0-9]+')

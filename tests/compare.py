@@ -48,7 +48,7 @@ def _key(row):
 
 def expected_rows(con, query: str) -> list[dict]:
     """Run a DuckDB query and return its rows as dicts with exact decimals."""
-    return con.execute(query).to_arrow_table().to_pylist()
+    return con.sql(query).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(spark_df, expected, columns=None, float_tol=1e-6):

@@ -48,8 +48,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    path = os.path.join(data_root(), "..", "odd")
-    path = os.path.normpath(path)
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-row tables next to the scale folders")
     return path
