@@ -1,0 +1,250 @@
+"""A balanced labelled training table generated from class profiles.
+
+Each row's randomness is a hash of (seed, row, draw name, index), so the
+table is the same on any cluster and partitioning and can be of any size.
+Uniforms are (h + 0.5) / 2^32 for a 32-bit hash h; normals use Box-Muller
+and exponentials the inverse transform.  A row draws its gaps and sender
+counts as arrays (at most a few thousand elements), reduced in place to the
+gap minimum and deviation and the sender entropy.
+
+Profiles, with U uniform, I an integer in [a, b), N normal, Exp(mean):
+
+* normal: n = max(3, [N(b, 0.3 b)]) for the hour's baseline b, hours drawn
+  by baseline weight; senders, receivers and pairs [N(0.85n, 0.1n)],
+  [N(0.75n, 0.12n)], [N(0.8n, 0.1n)] kept in 1..n; peak second
+  max(1, [N(2, 1)]); n gaps Exp(60/n); share U(0.05, 0.45); pair ratio
+  U(0.02, 0.4); sender counts I(1, 5).
+* ddos: n I(150, 5000); senders I(1, 15); receivers I(1, 8); pairs
+  I(1, s+1); peak I(20, min(500, n)); gaps Exp(0.05); share U(0.4, 1);
+  ratio U(0.5, 1); counts I(100, 1000).
+* sybil: n I(100, 800); senders min(n, I(50, 300)); receivers 1 (70%) or
+  2; pairs = senders; peak I(5, 50); gaps Exp(0.05); share U(0.02, 0.1);
+  ratio U(0.88, 1); counts I(1, 4).
+* bot_loop: n I(30, 200); senders and receivers I(2, 30); pairs
+  I(2, min(s r, 10)); peak I(1, 10); gaps |N(60/n, 0.45 * 60/n)|; share
+  U(0.15, 0.4); ratio U(0.2, 0.45); counts I(5, 40).
+* burst: n = spike I(15, 80) + trickle I(5, 25); senders I(1, 12);
+  receivers I(1, 8); pairs I(1, s+1); peak = spike; spike gaps
+  U(0.005, 0.1) and trickle gaps U(2, 35); share U(0.2, 0.85); ratio
+  U(0.75, 1); counts I(10, 200).
+
+Attack hours are uniform.  Floats are rounded to 4 places, the attack
+classes' gap statistics to 6.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..constants import FEATURES, TRAINING_BASELINE
+from ..schemas import LABELLED_WINDOWS
+from .datasets import shuffle_rows
+
+CLASSES = ("normal", "ddos", "sybil", "bot_loop", "burst")
+TWO32 = float(2**32)
+
+
+def _u(seed: int, name: str, index: Column | None = None) -> Column:
+    parts = [F.lit(int(seed)), F.col("k"), F.lit(name)]
+    if index is not None:
+        parts.append(index)
+    return (F.pmod(F.xxhash64(*parts), F.lit(2**32)).cast("double") + 0.5) / TWO32
+
+
+def _uniform(seed, name, a, b, index=None) -> Column:
+    return F.lit(float(a)) + (F.lit(float(b)) - F.lit(float(a))) * _u(seed, name, index)
+
+
+def _int(seed, name, a, b, index=None) -> Column:
+    """An integer in [a, b)."""
+    a = a if isinstance(a, Column) else F.lit(a)
+    b = b if isinstance(b, Column) else F.lit(b)
+    return (a + F.floor((b - a).cast("double") * _u(seed, name, index))).cast("long")
+
+
+def _normal(seed, name, mean, sd, index=None) -> Column:
+    mean = mean if isinstance(mean, Column) else F.lit(float(mean))
+    sd = sd if isinstance(sd, Column) else F.lit(float(sd))
+    z = F.sqrt(-2.0 * F.log(_u(seed, name + "#1", index))) * F.cos(F.lit(2 * math.pi) * _u(seed, name + "#2", index))
+    return mean + sd * z
+
+
+def _clip(x: Column, lo: Column, hi: Column) -> Column:
+    return F.least(F.greatest(x, lo), hi)
+
+
+def _gap_stats(gaps: Column) -> tuple[Column, Column]:
+    n = F.size(gaps).cast("double")
+    total = F.aggregate(gaps, F.lit(0.0), lambda s, g: s + g)
+    squares = F.aggregate(gaps, F.lit(0.0), lambda s, g: s + g * g)
+    mean = total / n
+    return F.array_min(gaps), F.sqrt(F.greatest(squares / n - mean * mean, F.lit(0.0)))
+
+
+def _entropy(counts: Column) -> Column:
+    total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c)
+    clogc = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c * F.log2(c))
+    return F.greatest(F.lit(0.0), F.log2(total) - clogc / total)
+
+
+def _class_columns(seed: int) -> dict[str, dict[str, Column]]:
+    """Per class: n, senders, receivers, pairs, peak, gaps array, share,
+    ratio, sender-count array."""
+    n = F.col("n")
+    s = F.col("s")
+    r = F.col("r")
+    one = F.lit(1).cast("long")
+    seq = lambda m: F.sequence(F.lit(1).cast("long"), m)
+
+    def exp_gaps(mean: Column, name: str) -> Column:
+        return F.transform(seq(n), lambda i: -mean * F.log(_u(seed, name, i)))
+
+    def counts(a, b, name):
+        return F.transform(seq(s), lambda i: _int(seed, name, a, b, i).cast("double"))
+
+    base = F.element_at(F.array(*[F.lit(float(v)) for v in TRAINING_BASELINE]), F.col("hour") + 1)
+    return {
+        "normal": dict(
+            n=F.greatest(F.lit(3).cast("long"), F.floor(_normal(seed, "n", base, base * 0.3)).cast("long")),
+            s=_clip(F.floor(_normal(seed, "s", n * 0.85, n * 0.1)).cast("long"), one, n),
+            r=_clip(F.floor(_normal(seed, "r", n * 0.75, n * 0.12)).cast("long"), one, n),
+            pairs=_clip(F.floor(_normal(seed, "p", n * 0.8, n * 0.1)).cast("long"), one, n),
+            peak=F.greatest(one, F.floor(_normal(seed, "peak", 2, 1)).cast("long")),
+            gaps=exp_gaps(F.lit(60.0) / n, "gap"),
+            share=_uniform(seed, "share", 0.05, 0.45),
+            ratio=_uniform(seed, "ratio", 0.02, 0.4),
+            counts=counts(1, 5, "c"),
+        ),
+        "ddos": dict(
+            n=_int(seed, "n", 150, 5000),
+            s=_int(seed, "s", 1, 15),
+            r=_int(seed, "r", 1, 8),
+            pairs=_int(seed, "p", 1, s + 1),
+            peak=_int(seed, "peak", 20, F.least(F.lit(500).cast("long"), n)),
+            gaps=exp_gaps(F.lit(0.05), "gap"),
+            share=_uniform(seed, "share", 0.4, 1.0),
+            ratio=_uniform(seed, "ratio", 0.5, 1.0),
+            counts=counts(100, 1000, "c"),
+        ),
+        "sybil": dict(
+            n=_int(seed, "n", 100, 800),
+            s=F.least(n, _int(seed, "s", 50, 300)),
+            r=F.when(_u(seed, "r") < 0.7, one).otherwise(F.lit(2).cast("long")),
+            pairs=s,
+            peak=_int(seed, "peak", 5, 50),
+            gaps=exp_gaps(F.lit(0.05), "gap"),
+            share=_uniform(seed, "share", 0.02, 0.1),
+            ratio=_uniform(seed, "ratio", 0.88, 1.0),
+            counts=counts(1, 4, "c"),
+        ),
+        "bot_loop": dict(
+            n=_int(seed, "n", 30, 200),
+            s=_int(seed, "s", 2, 30),
+            r=_int(seed, "r", 2, 30),
+            pairs=_int(seed, "p", 2, F.greatest(F.lit(3).cast("long"), F.least(s * r, F.lit(10).cast("long")))),
+            peak=_int(seed, "peak", 1, 10),
+            gaps=F.transform(seq(n), lambda i: F.abs(_normal(seed, "gap", F.lit(60.0) / n, F.lit(0.45 * 60.0) / n, i))),
+            share=_uniform(seed, "share", 0.15, 0.4),
+            ratio=_uniform(seed, "ratio", 0.2, 0.45),
+            counts=counts(5, 40, "c"),
+        ),
+        "burst": dict(
+            n=F.col("spike") + F.col("trickle"),
+            s=_int(seed, "s", 1, 12),
+            r=_int(seed, "r", 1, 8),
+            pairs=_int(seed, "p", 1, s + 1),
+            peak=F.col("spike"),
+            gaps=F.concat(
+                F.transform(seq(F.col("spike")), lambda i: _uniform(seed, "spike_gap", 0.005, 0.1, i)),
+                F.transform(seq(F.col("trickle")), lambda i: _uniform(seed, "trickle_gap", 2.0, 35.0, i)),
+            ),
+            share=_uniform(seed, "share", 0.2, 0.85),
+            ratio=_uniform(seed, "ratio", 0.75, 1.0),
+            counts=counts(10, 200, "c"),
+        ),
+    }
+
+
+def _hour_for_normal(seed: int) -> Column:
+    weights = [float(v) for v in TRAINING_BASELINE]
+    total = sum(weights)
+    cum, acc = [], 0.0
+    for w in weights[:-1]:
+        acc += w
+        cum.append(acc / total)
+    u = _u(seed, "hour")
+    hour = F.lit(0)
+    for c in cum:
+        hour = hour + F.when(u >= F.lit(c), 1).otherwise(0)
+    return hour
+
+
+def synth_training_set(
+    spark: SparkSession, n_normal: int = 1500, n_per_attack: int = 375, seed: int = 42
+) -> DataFrame:
+    """``n_normal`` normal rows and ``n_per_attack`` rows of each attack
+    type, features filled from the class profiles, in shuffled order with
+    row_id 0..total-1."""
+    total = n_normal + 4 * n_per_attack
+    k = F.col("k")
+    cls_index = F.when(k < n_normal, F.lit(0)).otherwise(
+        F.lit(1) + F.floor((k - F.lit(n_normal)) / F.lit(max(n_per_attack, 1))).cast("int")
+    )
+    base = spark.range(total).withColumnRenamed("id", "k").withColumn("ci", cls_index)
+    base = base.withColumn("attack_type", F.element_at(F.array(*[F.lit(c) for c in CLASSES]), F.col("ci") + 1))
+    base = base.withColumn(
+        "hour", F.when(F.col("ci") == 0, _hour_for_normal(seed)).otherwise(_int(seed, "hour", 0, 24).cast("int"))
+    )
+    base = base.withColumn("spike", _int(seed, "spike", 15, 80)).withColumn("trickle", _int(seed, "trickle", 5, 25))
+    profiles = _class_columns(seed)
+
+    def pick(field: str) -> Column:
+        expr = None
+        for i, c in enumerate(CLASSES):
+            branch = profiles[c][field]
+            expr = F.when(F.col("ci") == i, branch) if expr is None else expr.when(F.col("ci") == i, branch)
+        return expr
+
+    staged = base.withColumn("n", pick("n"))
+    staged = staged.withColumn("s", pick("s")).withColumn("r", pick("r"))
+    staged = staged.withColumn("pairs", pick("pairs")).withColumn("peak", pick("peak"))
+    staged = staged.withColumn("gaps", pick("gaps")).withColumn("counts", pick("counts"))
+    staged = staged.withColumn("share", pick("share")).withColumn("ratio", pick("ratio"))
+    gmin, gstd = _gap_stats(F.col("gaps"))
+    places = F.when(F.col("ci") == 0, 4).otherwise(6)
+    angle = F.lit(2 * math.pi) * F.col("hour") / 24.0
+    baseline = F.element_at(F.array(*[F.lit(float(v)) for v in TRAINING_BASELINE]), F.col("hour") + 1)
+
+    def r4(c: Column) -> Column:
+        return F.round(c, 4) + F.lit(0.0)
+
+    out = staged.select(
+        F.col("k").alias("row_id"),
+        F.col("n").alias("tx_count"),
+        F.col("s").alias("unique_senders"),
+        F.col("r").alias("unique_receivers"),
+        F.col("pairs").alias("active_pairs"),
+        r4(F.col("n") / 60.0).alias("avg_tx_per_sec"),
+        F.col("peak").alias("max_tx_in_1sec"),
+        (F.when(places == 4, F.round(gmin, 4)).otherwise(F.round(gmin, 6)) + 0.0).alias("min_interarrival"),
+        (F.when(places == 4, F.round(gstd, 4)).otherwise(F.round(gstd, 6)) + 0.0).alias("std_interarrival"),
+        r4(F.col("share")).alias("top_sender_share"),
+        r4(F.col("ratio")).alias("same_pair_ratio"),
+        r4(_entropy(F.col("counts"))).alias("sender_entropy"),
+        r4(F.sin(angle)).alias("sin_hour"),
+        r4(F.cos(angle)).alias("cos_hour"),
+        r4(F.col("n") - baseline).alias("rate_deviation"),
+        F.when(F.col("ci") == 0, 0).otherwise(1).cast("int").alias("label"),
+        "attack_type",
+    )
+    shuffled = shuffle_rows(out, seed)
+    cols = [c for c in LABELLED_WINDOWS.fieldNames() if c != "row_id"]
+    return shuffled.select((F.col("position") - 1).cast("long").alias("row_id"), *cols).select(
+        *[F.col(f.name).cast(f.dataType) for f in LABELLED_WINDOWS]
+    )
+
+
+__all__ = ["synth_training_set", "CLASSES", "FEATURES"]

@@ -244,3 +244,15 @@ def training_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store.path("labelled_windows_csv")
     write_training_csv(_labelled(spark, data_dir), path)
     return read_training_csv(spark, path)
+
+
+def synth_training_set(
+    spark: SparkSession, data_dir: str, n_normal: int = 1500, n_per_attack: int = 375, seed: int = 42
+) -> DataFrame:
+    """A generated balanced training table in the labelled table's layout
+    (columns and types read from the stored table)."""
+    from ..operators.synthesis import synth_training_set as generate
+
+    layout = _labelled(spark, data_dir).schema
+    out = generate(spark, n_normal, n_per_attack, seed)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in layout])

@@ -1,0 +1,32 @@
+"""The generated training table has the promised shape and laws, and is
+the same on any partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from bridgewatch.operators.synthesis import synth_training_set
+
+
+def test_laws(spark):
+    df = synth_training_set(spark, n_normal=200, n_per_attack=50, seed=7).cache()
+    assert df.count() == 400
+    counts = {r.attack_type: r["count"] for r in df.groupBy("attack_type").count().collect()}
+    assert counts == {"normal": 200, "ddos": 50, "sybil": 50, "bot_loop": 50, "burst": 50}
+    assert df.agg(F.min("row_id"), F.max("row_id"), F.count_distinct("row_id")).first()[:] == (0, 399, 400)
+    bad = df.where(
+        (F.col("tx_count") < 1)
+        | (F.col("top_sender_share") <= 0) | (F.col("top_sender_share") > 1)
+        | (F.col("same_pair_ratio") <= 0) | (F.col("same_pair_ratio") > 1)
+        | (F.abs(F.col("sin_hour") ** 2 + F.col("cos_hour") ** 2 - 1) > 1e-3)
+        | (F.col("label") != F.when(F.col("attack_type") == "normal", 0).otherwise(1))
+    )
+    assert bad.count() == 0
+
+
+def test_repeatable(spark):
+    a = synth_training_set(spark, n_normal=60, n_per_attack=10, seed=3)
+    b = synth_training_set(spark, n_normal=60, n_per_attack=10, seed=3)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = synth_training_set(spark, n_normal=60, n_per_attack=10, seed=4)
+    assert a.exceptAll(c).count() > 0
