@@ -22,14 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..constants import FEATURES
 from .datasets import fit_scaler, standardize
-from .model import Detector, score
+from .model import Detector
 
 DEFAULT_C = 0.2
 DEFAULT_LANDMARKS = 128
@@ -113,32 +113,45 @@ def fit_detector(
     """
     means, scales = fit_scaler(train)
     gamma = float(gamma) if gamma is not None else 1.0 / len(FEATURES)
-    train_z = standardize(train, means, scales).select("row_id", F.col("label").cast("int").alias("label"), "z")
-    train_z = train_z.cache()
+
+    def z_rows(df: DataFrame) -> DataFrame:
+        return standardize(df, means, scales).select("row_id", F.col("label").cast("int").alias("label"), "z")
+
+    train_z = z_rows(train).cache()
     n = train_z.count()
     marks = _landmarks(train_z, landmarks, seed)
     whiten = _whitening(marks, gamma)
-    mapped = _feature_map(train_z, marks, whiten, gamma).select(
-        "label", array_to_vector("phi").alias("features")
-    ).cache()
+
+    def mapped(df: DataFrame) -> DataFrame:
+        return _feature_map(df, marks, whiten, gamma).select("label", array_to_vector("phi").alias("features"))
+
+    mapped_train = mapped(train_z).cache()
     svm = LinearSVC(
         featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n, 1)),
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6,
-    ).fit(mapped)
+    ).fit(mapped_train)
     w = svm.coefficients.toArray()
     alphas = whiten.T @ w
     det = Detector(
         means=means, scales=scales, landmarks=marks.tolist(), alphas=alphas.tolist(),
         intercept=float(svm.intercept), gamma=gamma, sigmoid_a=-1.0, sigmoid_b=0.0,
     )
-    scored_train = score(train, det).select("label", "margin")
+
+    def margins(features: DataFrame) -> DataFrame:
+        raw = svm.transform(features).select("label", vector_to_array("rawPrediction").alias("raw"))
+        return raw.select("label", F.element_at("raw", 2).alias("margin"))
+
+    train_margins = margins(mapped_train).cache()
     signed = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
-    sv = scored_train.groupBy("label").agg(F.count_if(signed <= 1).alias("n")).collect()
+    sv = train_margins.groupBy("label").agg(F.count_if(signed <= 1).alias("n")).collect()
     support = {int(r["label"]): int(r["n"]) for r in sv}
-    a, b = calibrate(score(calibration if calibration is not None else train, det))
-    det.sigmoid_a, det.sigmoid_b = a, b
-    mapped.unpersist()
-    train_z.unpersist()
+    if calibration is not None:
+        held = margins(mapped(z_rows(calibration))).cache()
+    else:
+        held = train_margins
+    det.sigmoid_a, det.sigmoid_b = calibrate(held)
+    for df in (held, train_margins, mapped_train, train_z):
+        df.unpersist()
     return Fit(det, support)
 
 
