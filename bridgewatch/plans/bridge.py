@@ -10,7 +10,7 @@ from ..operators import reconcile as RC
 from ..operators import routing as RT
 from ..operators import scan as SC
 from ..sources.store import RunStore
-from .common import clean_transfers, tables
+from .common import clean_transfers, materialized_transfers, tables
 
 
 def route_origin(spark: SparkSession, data_dir: str, bridge: str = BRIDGE) -> DataFrame:
@@ -48,7 +48,8 @@ def recovery_candidates(spark: SparkSession, data_dir: str, lo=None, hi=None, br
 
 
 def recovery_report(spark: SparkSession, data_dir: str, lo=None, hi=None, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
-    return RC.recovery_report(clean_transfers(spark, data_dir), bridge, zero, lo, hi)
+    t = materialized_transfers(spark, data_dir, RunStore(spark, "recovery_report"))
+    return RC.recovery_report(t, bridge, zero, lo, hi)
 
 
 def missed_mints(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
@@ -59,7 +60,8 @@ def stuck_redemptions(spark: SparkSession, data_dir: str, bridge: str = BRIDGE,
     """Redeems that stopped part-way, written as the table of payouts owed
     for manual review."""
     store = RunStore(spark, "stuck_redemptions")
-    store.write(RC.stuck_redemptions(clean_transfers(spark, data_dir), bridge, zero), "payouts_owed")
+    t = materialized_transfers(spark, data_dir, store)
+    store.write(RC.stuck_redemptions(t, bridge, zero), "payouts_owed")
     return store.read("payouts_owed")
 
 
@@ -69,7 +71,8 @@ def recover_missed_deposits(
     """Missed deposits in the origin block range, written as the table of
     mints owed."""
     store = RunStore(spark, "recover_missed_deposits")
-    store.write(RC.recover_missed_deposits(clean_transfers(spark, data_dir), bridge, zero, lo, hi), "mints_owed")
+    t = materialized_transfers(spark, data_dir, store)
+    store.write(RC.recover_missed_deposits(t, bridge, zero, lo, hi), "mints_owed")
     return store.read("mints_owed")
 
 
