@@ -47,6 +47,29 @@ def window_start_ms(ms: Column, window_seconds: int) -> Column:
     return ms - F.pmod(ms, F.lit(size))
 
 
+def unit_cells(
+    transfers: DataFrame,
+    keys: Sequence[str] = (),
+    window_seconds: int = WINDOW_SECONDS,
+    with_first: bool = True,
+) -> DataFrame:
+    """Each transfer as a cell of count 1.  The roll-up's first aggregates
+    (per pair and per millisecond) combine map-side anyway, so batch jobs
+    skip a separate cell shuffle."""
+    ms = epoch_ms("ts")
+    cols = [
+        *keys,
+        window_start_ms(ms, window_seconds).alias("ws"),
+        "sender",
+        "receiver",
+        ms.alias("ms"),
+        F.lit(1).cast("long").alias("cnt"),
+    ]
+    if with_first:
+        cols.append(F.struct("transaction_hash", "log_index").alias("first"))
+    return transfers.select(*cols)
+
+
 def transfer_cells(
     transfers: DataFrame,
     keys: Sequence[str] = (),
@@ -222,7 +245,7 @@ def window_features(
     """The 14 features of every non-empty window of ``transfers``, per
     ``keys``.  Callers pass the rows they want windowed (the detector passes
     origin rows)."""
-    cells = transfer_cells(transfers, keys, window_seconds, with_first=with_talkers)
+    cells = unit_cells(transfers, keys, window_seconds, with_first=with_talkers)
     out = features_from_cells(
         cells, keys, window_seconds, baseline, baseline_table, with_talkers=with_talkers
     )

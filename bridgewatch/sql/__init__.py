@@ -29,6 +29,15 @@ def over_scores(name: str) -> str:
     return f"WITH scored AS ({statement('score_windows')})\nSELECT * FROM ({statement(name)})"
 
 
+def over_features(name: str) -> str:
+    """The named statement with the origin window features defined in front."""
+    return (
+        f"WITH transfers AS ({statement('clean_transfers')}),\n"
+        f"features AS (SELECT * FROM ({statement('window_features')}))\n"
+        f"SELECT * FROM ({statement(name)})"
+    )
+
+
 def projected(query: str, columns) -> str:
     return f"SELECT {', '.join(columns)} FROM ({query})"
 
@@ -85,4 +94,11 @@ def oracles() -> dict[str, str]:
         "class_counts": statement("class_counts"),
         "attack_type_counts": statement("attack_type_counts"),
         "class_feature_means": statement("class_feature_means"),
+        "recovery_report": over_transfers("recovery_report"),
+        "recover_missed_deposits": over_transfers("recover_missed_deposits"),
+        "next_cursors": statement("next_cursors"),
+        "validate_requests": over_transfers("validate_requests"),
+        "alert_report": over_alerts("alert_report"),
+        "signature_flags": over_features("signature_flags"),
+        "hourly_baseline": over_features("hourly_baseline"),
     }
