@@ -192,3 +192,12 @@ def late_events(pushed: DataFrame, lateness_seconds: int = 120) -> DataFrame:
         .where("all_late")
         .select(*EVENT_KEY, "first.block_number", "first.ts", "first.landed_at")
     )
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Refused copies per feed, chain, UTC day and reason, with how many
+    distinct events they belong to: the data-quality view of the feeds."""
+    return quarantined.groupBy("feed", "chain", F.to_date("ts").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("transaction_hash", "log_index").alias("events"),
+    )

@@ -49,3 +49,8 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
     return IG.late_events(tables(spark, data_dir).pushed_transfers, lateness_seconds)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return IG.quarantine_summary(IG.quarantine(t.pushed_transfers, t.polled_transfers))

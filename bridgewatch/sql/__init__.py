@@ -54,6 +54,7 @@ def oracles() -> dict[str, str]:
         "merge_feeds": statement("merge_feeds"),
         "feed_coverage": statement("feed_coverage"),
         "late_events": statement("late_events"),
+        "quarantine_summary": statement("quarantine_summary"),
         "window_features": wf,
         "window_tx_count": projected(wf, _WINDOW + ["tx_count"]),
         "window_unique_senders": projected(wf, _WINDOW + ["unique_senders"]),
