@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLES
+from ..session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the named tables under ``data_dir`` with its declared schema."""
+    """Read one of the named tables under ``data_dir`` with its declared
+    schema (and the session settings the jobs rely on, such as UTC)."""
+    configure(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
