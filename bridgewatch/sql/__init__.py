@@ -102,4 +102,12 @@ def oracles() -> dict[str, str]:
         "alert_report": over_alerts("alert_report"),
         "signature_flags": over_features("signature_flags"),
         "hourly_baseline": over_features("hourly_baseline"),
+        "keyed_window_features": over_transfers("keyed_window_features"),
+        "detect_traffic_windows": over_features("detect_traffic_windows"),
+        "build_alerts": over_features("detect_traffic_windows"),
+        "store_alerts": over_features("detect_traffic_windows"),
+        "repair_alert_range": over_features("detect_traffic_windows"),
+        "model_roundtrip": projected(statement("score_windows"), ["row_id", "margin", "p_attack"]),
+        "assemble_features": statement("assemble_features"),
+        "training_csv_roundtrip": "SELECT * FROM labelled_windows",
     }
