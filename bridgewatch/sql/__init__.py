@@ -38,6 +38,20 @@ def over_features(name: str) -> str:
     )
 
 
+def merged_alerts() -> str:
+    """Accepted feed alerts and the detector's alerts, duplicates kept."""
+    cols = ("prediction, verdict, confidence, tx_count, unique_senders, same_pair_ratio, alert_ts, "
+            "top_sender, top_receiver")
+    return (
+        f"WITH transfers AS ({statement('clean_transfers')}),\n"
+        f"features AS (SELECT * FROM ({statement('window_features')})),\n"
+        f"detected AS (SELECT * FROM ({statement('detect_traffic_windows')})),\n"
+        f"feed AS (SELECT * FROM ({statement('parse_alerts')}))\n"
+        f"SELECT alert_id, source, {cols} FROM feed\n"
+        f"UNION ALL SELECT CAST(NULL AS BIGINT) AS alert_id, 'detected' AS source, {cols} FROM detected"
+    )
+
+
 def projected(query: str, columns) -> str:
     return f"SELECT {', '.join(columns)} FROM ({query})"
 
@@ -110,4 +124,5 @@ def oracles() -> dict[str, str]:
         "model_roundtrip": projected(statement("score_windows"), ["row_id", "margin", "p_attack"]),
         "assemble_features": statement("assemble_features"),
         "training_csv_roundtrip": "SELECT * FROM labelled_windows",
+        "merge_alerts": merged_alerts(),
     }
