@@ -20,6 +20,7 @@ HASH_BUCKET_BITS = 10
 
 
 def shuffle_key(seed: int, salt: str = "shuffle") -> Column:
+    """A 64-bit hash of (seed, salt, row_id): the repeatable random key of a row."""
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col("row_id"))
 
 
@@ -43,6 +44,7 @@ def class_counts(labelled: DataFrame) -> DataFrame:
 
 
 def attack_type_counts(labelled: DataFrame) -> DataFrame:
+    """Attack rows per attack type, ranked by count, ties by type name."""
     counts = labelled.where(F.col("label") == 1).groupBy("attack_type").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.orderBy(F.col("rows").desc(), F.col("attack_type").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -122,6 +124,7 @@ def fit_scaler(train: DataFrame) -> tuple[list[float], list[float]]:
 
 
 def scaler_table(spark, means, scales) -> DataFrame:
+    """The fitted scaler as a table: feature, position, mean, scale."""
     return spark.createDataFrame(
         [(f, i, float(m), float(s)) for i, (f, m, s) in enumerate(zip(FEATURES, means, scales))],
         "feature string, position int, mean double, scale double",

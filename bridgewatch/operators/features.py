@@ -43,6 +43,7 @@ def epoch_ms(ts) -> Column:
 
 
 def window_start_ms(ms: Column, window_seconds: int) -> Column:
+    """Start of the epoch-aligned tumbling window holding each millisecond."""
     size = int(window_seconds) * 1000
     return ms - F.pmod(ms, F.lit(size))
 
@@ -231,6 +232,7 @@ FEATURE_FRAME = ["window_start", "window_end", *FEATURES]
 
 
 def origin(transfers: DataFrame) -> DataFrame:
+    """Transfers of the origin chain, the traffic the detector watches."""
     return transfers.where(F.col("chain") == "origin")
 
 

@@ -9,6 +9,7 @@ from .ranking import running_sum
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
+    """Rows, correct predictions and their share."""
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
@@ -16,6 +17,7 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
+    """tn, fp, fn and tp with attack as the positive class."""
     y, p = F.col("label"), F.col("prediction")
     return scored.agg(
         F.count_if((y == 0) & (p == 0)).alias("tn"),

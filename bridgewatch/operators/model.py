@@ -74,6 +74,7 @@ def detector_terms(spark: SparkSession, d: Detector) -> DataFrame:
 
 
 def standardized(d: Detector, cols=None) -> list[Column]:
+    """The features as standardised column expressions, in model order."""
     cols = cols or list(d.features)
     return [
         (F.col(c).cast("double") - F.lit(m)) / F.lit(s if s != 0 else 1.0)
@@ -115,6 +116,7 @@ def margin(d: Detector, cols=None) -> Column:
 
 
 def probability(d: Detector, m: Column) -> Column:
+    """Attack probability of a margin under the fitted sigmoid."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(float(d.sigmoid_a)) * m + F.lit(float(d.sigmoid_b))))
 
 

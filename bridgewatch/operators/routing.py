@@ -39,6 +39,7 @@ def route(transfers: DataFrame, bridge: str = BRIDGE, zero: str = ZERO) -> DataF
 
 
 def route_origin(transfers: DataFrame, bridge: str = BRIDGE) -> DataFrame:
+    """Origin transfers with their route."""
     t = transfers.where(F.col("chain") == "origin")
     return t.select(
         "chain", "transaction_hash", "log_index", "sender", "receiver", "amount",
@@ -47,6 +48,7 @@ def route_origin(transfers: DataFrame, bridge: str = BRIDGE) -> DataFrame:
 
 
 def route_destination(transfers: DataFrame, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Destination transfers with their route."""
     t = transfers.where(F.col("chain") == "destination")
     return t.select(
         "chain", "transaction_hash", "log_index", "sender", "receiver", "amount",

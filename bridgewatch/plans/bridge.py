@@ -14,10 +14,12 @@ from .common import clean_transfers, materialized_transfers, tables
 
 
 def route_origin(spark: SparkSession, data_dir: str, bridge: str = BRIDGE) -> DataFrame:
+    """Each origin transfer as bridge_back, deposit or other."""
     return RT.route_origin(clean_transfers(spark, data_dir), bridge)
 
 
 def route_destination(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Each destination transfer as mint, redeem or other."""
     return RT.route_destination(clean_transfers(spark, data_dir), bridge, zero)
 
 
@@ -36,6 +38,7 @@ def settle_bridge_transfers(spark: SparkSession, data_dir: str, bridge: str = BR
 def settlement_actions(
     spark: SparkSession, data_dir: str, estimates: DataFrame | None = None, bridge: str = BRIDGE, zero: str = ZERO
 ) -> DataFrame:
+    """Actions owed per routed event, with gas limits from optional estimates."""
     routed = RT.route(clean_transfers(spark, data_dir), bridge, zero)
     acts = RT.settlement_actions(routed, bridge, zero)
     return RT.with_gas_limits(acts, estimates).select(
@@ -44,15 +47,18 @@ def settlement_actions(
 
 
 def recovery_candidates(spark: SparkSession, data_dir: str, lo=None, hi=None, bridge: str = BRIDGE) -> DataFrame:
+    """Origin transfers into the bridge in the block range."""
     return RC.recovery_candidates(clean_transfers(spark, data_dir), bridge, lo, hi)
 
 
 def recovery_report(spark: SparkSession, data_dir: str, lo=None, hi=None, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Recovery candidates with token amounts and destination balances."""
     t = materialized_transfers(spark, data_dir, RunStore(spark, "recovery_report"))
     return RC.recovery_report(t, bridge, zero, lo, hi)
 
 
 def missed_mints(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Deposits over the whole history that no mint settled."""
     return RC.missed_mints(clean_transfers(spark, data_dir), bridge, zero)
 
 
@@ -77,6 +83,7 @@ def recover_missed_deposits(
 
 
 def scan_block_range(spark: SparkSession, data_dir: str, chain: str = "origin", lo=None, hi=None) -> DataFrame:
+    """Clean transfers of one chain in an inclusive block range."""
     return SC.scan_block_range(clean_transfers(spark, data_dir), chain, lo, hi)
 
 
@@ -99,6 +106,7 @@ def poll_new_blocks(spark: SparkSession, data_dir: str, store: RunStore | None =
 
 
 def next_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cursors after one incremental scan of the polled feed."""
     t = tables(spark, data_dir)
     batch = SC.poll_new_blocks(t.polled_transfers, t.chain_cursors)
     return SC.next_cursors(t.chain_cursors, batch)

@@ -12,6 +12,7 @@ from ..sources.tables import Tables
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The named tables under ``data_dir``, with the session configured."""
     configure(spark)
     return Tables(spark, data_dir)
 

@@ -38,30 +38,37 @@ def _scored_usable(spark, data_dir):
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows per label and in total."""
     return DS.class_counts(_labelled(spark, data_dir))
 
 
 def attack_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack rows per attack type, most frequent first."""
     return DS.attack_type_counts(_labelled(spark, data_dir))
 
 
 def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, its mean for normal and for attack rows."""
     return DS.class_feature_means(_labelled(spark, data_dir))
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A repeatable permutation of the labelled rows."""
     return DS.shuffle_rows(_labelled(spark, data_dir), seed).select("row_id", "position")
 
 
 def class_examples(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The first row of each label in shuffled order."""
     return DS.class_examples(_labelled(spark, data_dir), seed)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 model inputs of each labelled row as one array."""
     return DS.assemble_features(_labelled(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Exact repeatable train/test split within each label."""
     return DS.stratified_split(_labelled(spark, data_dir), test_share, seed).select("row_id", "label", "split")
 
 
@@ -85,18 +92,22 @@ def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the stored model on the usable labelled rows."""
     return ME.accuracy(_scored_usable(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the stored model on the usable labelled rows."""
     return ME.confusion_matrix(_scored_usable(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the stored model."""
     return ME.classification_report(_scored_usable(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of the stored model on the usable labelled rows."""
     return ME.roc_auc(_scored_usable(spark, data_dir))
 
 
@@ -106,6 +117,7 @@ def save_detector(store: RunStore, spark: SparkSession, detector: MD.Detector, n
 
 
 def load_stored_detector(store: RunStore, name: str = "model_terms") -> MD.Detector:
+    """The detector stored in the run folder."""
     return MD.load_detector(store.read(name, MODEL_TERMS))
 
 
@@ -191,6 +203,7 @@ def _cv_frame(spark, rows):
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Stratified k-fold accuracies with their mean and deviation."""
     return _cv_frame(spark, cross_validation(_labelled(spark, data_dir), k, seed))
 
 
@@ -236,10 +249,12 @@ def write_training_csv(df: DataFrame, path: str) -> None:
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled table read back from CSV with its declared types."""
     return spark.read.schema(LABELLED_WINDOWS).option("header", True).option("nullValue", "").csv(path)
 
 
 def training_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled table written as CSV and read back."""
     store = RunStore(spark, "training_csv")
     path = store.path("labelled_windows_csv")
     write_training_csv(_labelled(spark, data_dir), path)

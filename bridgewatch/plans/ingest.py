@@ -34,23 +34,28 @@ def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pushed feed flattened and typed, one row per copy."""
     return IG.normalize_transfers(tables(spark, data_dir).pushed_transfers)
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event seen by either feed, from its earliest copy."""
     t = tables(spark, data_dir)
     return IG.merge_feeds(t.pushed_transfers, t.polled_transfers)
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per chain and hour seen by each feed and by only one."""
     t = tables(spark, data_dir)
     return IG.feed_coverage(t.pushed_transfers, t.polled_transfers)
 
 
 def late_events(spark: SparkSession, data_dir: str, lateness_seconds: int = 120) -> DataFrame:
+    """Pushed events a streaming job may drop as too late."""
     return IG.late_events(tables(spark, data_dir).pushed_transfers, lateness_seconds)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused feed copies per feed, chain, day and reason."""
     t = tables(spark, data_dir)
     return IG.quarantine_summary(IG.quarantine(t.pushed_transfers, t.polled_transfers))

@@ -14,22 +14,27 @@ from .common import clean_transfers, tables
 
 
 def balances(spark: SparkSession, data_dir: str, zero: str = ZERO) -> DataFrame:
+    """Balance per chain and account."""
     return LG.balances(clean_transfers(spark, data_dir), zero)
 
 
 def total_supply(spark: SparkSession, data_dir: str, zero: str = ZERO) -> DataFrame:
+    """Minted, burned and supply per chain."""
     return LG.total_supply(clean_transfers(spark, data_dir), zero)
 
 
 def running_balances(spark: SparkSession, data_dir: str, zero: str = ZERO) -> DataFrame:
+    """Balance after every transfer leg, with overdrafts flagged."""
     return LG.running_balances(clean_transfers(spark, data_dir), zero)
 
 
 def allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowance after every allowance call, with overspends flagged."""
     return LG.allowances(tables(spark, data_dir).token_calls)
 
 
 def unauthorized_calls(spark: SparkSession, data_dir: str, bridge: str = BRIDGE) -> DataFrame:
+    """Destination mint and burnFrom calls not made by the bridge."""
     return LG.unauthorized_calls(tables(spark, data_dir).token_calls, bridge)
 
 
@@ -49,10 +54,12 @@ def validate_requests(
 
 
 def bridge_supply_check(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Per day, tokens locked on origin against destination supply."""
     return LG.bridge_supply_check(clean_transfers(spark, data_dir), bridge, zero)
 
 
 def to_token_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transfer amounts in tokens, exactly."""
     t = clean_transfers(spark, data_dir)
     return t.select(
         "chain", "transaction_hash", "log_index", "amount",
@@ -61,6 +68,7 @@ def to_token_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_base_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed request amounts parsed into base units, with refusal reasons."""
     r = tables(spark, data_dir).send_requests
     amount, reason = parse_tokens("amount_text")
     return r.select("request_id", "amount_text", amount.alias("amount"), reason.alias("reason"))
@@ -75,5 +83,6 @@ def decode_contract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_logs_with_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer logs and feed events that do not match each other."""
     t = tables(spark, data_dir)
     return LOGS.reconcile_logs_with_feeds(LOGS.decode_logs(t.chain_logs), clean_transfers(spark, data_dir))

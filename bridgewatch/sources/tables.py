@@ -9,6 +9,7 @@ from ..session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a named table under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
+    """The text of one statement file."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
@@ -53,6 +54,7 @@ def merged_alerts() -> str:
 
 
 def projected(query: str, columns) -> str:
+    """Some columns of a statement."""
     return f"SELECT {', '.join(columns)} FROM ({query})"
 
 
