@@ -35,14 +35,15 @@ def test_dedup_across_batches_restart_and_lateness(spark):
     land(spark, src, [copy(1, 0, 1), copy(2, 10, 11), copy(2, 10, 12)])
     run()
     # A redelivery of event 1, a new event far ahead, then (after a stop) a
-    # copy of a new event 10 minutes behind the largest time seen: late.
+    # copy of a new event 10 minutes behind the largest time seen: late and
+    # dropped.  First sightings are emitted as soon as they are seen.
     land(spark, src, [copy(1, 0, 400), copy(3, 600, 601)])
     run()
     land(spark, src, [copy(4, 5, 602), copy(5, 3000, 3001)])
     land(spark, src, [copy(6, 9000, 9001)])
     run()
     rows = {r.transaction_hash[-1]: r for r in store.read("out").collect()}
-    assert set(rows) == {"1", "2", "3", "5"}
+    assert set(rows) == {"1", "2", "3", "5", "6"}
     assert rows["1"].landed_at == T0 + dt.timedelta(seconds=1)
     assert rows["2"].landed_at == T0 + dt.timedelta(seconds=11)
 
