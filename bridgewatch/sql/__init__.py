@@ -127,4 +127,5 @@ def oracles() -> dict[str, str]:
         "assemble_features": statement("assemble_features"),
         "training_csv_roundtrip": "SELECT * FROM labelled_windows",
         "merge_alerts": merged_alerts(),
+        "reconcile_logs_with_feeds": over_transfers("reconcile_logs_with_feeds"),
     }
