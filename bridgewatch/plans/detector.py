@@ -17,7 +17,7 @@ from .common import tables
 
 # Four hand-written windows, in model feature order, used to smoke-test a
 # freshly fitted detector: one quiet window and three attack shapes.
-REFERENCE_WINDOWS = [
+SMOKE_WINDOWS = [
     ("normal", [18, 14, 12, 13, 0.30, 2, 2.1, 3.5, 0.15, 0.08, 3.2, 0.0, 1.0, -2.0]),
     ("ddos", [3200, 2, 1, 2, 53.3, 400, 0.0001, 0.002, 0.95, 0.98, 0.1, -0.5, 0.8, 3180]),
     ("sybil", [300, 180, 1, 180, 5.0, 20, 0.02, 0.04, 0.06, 0.97, 4.8, 0.3, 0.9, 275]),
@@ -223,7 +223,7 @@ def train_detector(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C,
 
 def fit_final(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C, seed: int = 42) -> DataFrame:
     """Refit on all usable rows (sigmoid from held-out margins of a
-    split-trained fit), store the model, and score the reference windows."""
+    split-trained fit), store the model, and score the smoke-test windows."""
     labelled = _labelled(spark, data_dir)
     train, test = _split(spark, data_dir, seed)
     held = TR.fit_detector(train, c=c, seed=seed, calibration=test)
@@ -233,7 +233,7 @@ def fit_final(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C, seed:
     store = RunStore(spark, "fit_final")
     save_detector(store, spark, full.detector)
     cases = spark.createDataFrame(
-        [(name, *[float(v) for v in vec]) for name, vec in REFERENCE_WINDOWS],
+        [(name, *[float(v) for v in vec]) for name, vec in SMOKE_WINDOWS],
         ", ".join(["case string"] + [f"{f} double" for f in FEATURES]),
     )
     scored = MD.score(cases, load_stored_detector(store))

@@ -13,7 +13,7 @@ from bridgewatch.operators import datasets as DS
 from bridgewatch.operators import metrics as ME
 from bridgewatch.operators import model as MD
 from bridgewatch.operators import training as TR
-from bridgewatch.plans.detector import REFERENCE_WINDOWS
+from bridgewatch.plans.detector import SMOKE_WINDOWS
 from bridgewatch.sources.tables import read_table
 
 
@@ -93,7 +93,7 @@ def test_training_quality_and_reference_windows(spark, sf_dir):
     assert fit.detector.sigmoid_a < 0
     assert set(fit.support_vectors) == {0, 1}
     cases = spark.createDataFrame(
-        [(n, *[float(x) for x in v]) for n, v in REFERENCE_WINDOWS], ", ".join(["case string"] + [f"{f} double" for f in FEATURES])
+        [(n, *[float(x) for x in v]) for n, v in SMOKE_WINDOWS], ", ".join(["case string"] + [f"{f} double" for f in FEATURES])
     )
     got = {r.case: r.prediction for r in MD.score(cases, fit.detector).collect()}
     assert got["normal"] == 0 and got["ddos"] == 1 and got["bot_loop"] == 1
