@@ -28,14 +28,35 @@ def decode_logs(logs: DataFrame) -> DataFrame:
     one-word data field, decoded: two parties and the amount as decimal text
     of an unsigned 256-bit integer."""
     c = _classified(logs).where(F.col("reason").isNull())
-    party = lambda i: F.concat(F.lit("0x"), F.lower(F.substring(F.element_at("topics", i), 27, 40)))
     return c.select(
         "chain", "transaction_hash", "log_index", "block_number", "ts", "event",
-        party(2).alias("party_a"), party(3).alias("party_b"),
+        _party(2).alias("party_a"), _party(3).alias("party_b"),
         hex_uint256_text(F.substring("data", 3, 64)).alias("amount_text"),
     )
 
 
+def _party(i: int):
+    """The address held in the low 20 bytes of topic ``i`` (1-based)."""
+    return F.concat(F.lit("0x"), F.lower(F.substring(F.element_at("topics", i), 27, 40)))
+
+
+def token_transfer_logs(logs: DataFrame) -> DataFrame:
+    """Decodable Transfer logs as one row per event (chain, transaction
+    hash, log index) with the emitting token contract, sender, receiver and
+    event time: the traffic of every token the logs cover, not only the
+    bridged one.  Repeated rows of an event collapse to one."""
+    c = _classified(logs).where(F.col("reason").isNull() & (F.col("event") == "Transfer"))
+    first = F.min(
+        F.struct(
+            "ts", "block_number", F.lower("address").alias("token"),
+            _party(2).alias("sender"), _party(3).alias("receiver"),
+        )
+    ).alias("e")
+    return c.groupBy("chain", "transaction_hash", "log_index").agg(first).select(
+        "chain", "e.token", "transaction_hash", "log_index", "e.block_number", "e.ts", "e.sender", "e.receiver"
+    )
+
+
 def rejected_logs(logs: DataFrame) -> DataFrame:
     """Transfer and Approval logs that cannot be decoded, with the reason."""
     return _classified(logs).where(F.col("reason").isNotNull()).select(

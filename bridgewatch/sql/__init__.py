@@ -119,6 +119,7 @@ def oracles() -> dict[str, str]:
         "signature_flags": over_features("signature_flags"),
         "hourly_baseline": over_features("hourly_baseline"),
         "keyed_window_features": over_transfers("keyed_window_features"),
+        "token_window_features": statement("token_window_features"),
         "detect_traffic_windows": over_features("detect_traffic_windows"),
         "build_alerts": over_features("detect_traffic_windows"),
         "store_alerts": over_features("detect_traffic_windows"),

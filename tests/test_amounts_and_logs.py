@@ -4,10 +4,12 @@ integers."""
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from decimal import Decimal
 
 from bridgewatch.constants import APPROVAL_TOPIC, TRANSFER_TOPIC
 from bridgewatch.functions import amounts as A
+from bridgewatch.operators import features as FT
 from bridgewatch.schemas import CHAIN_LOGS
 from bridgewatch.sources import logs as LOGS
 
@@ -73,3 +75,37 @@ def test_decode_matches_python_integers(spark):
         assert got[i].event == ("Transfer" if i % 2 else "Approval")
     rejected = {r.log_index: r.reason for r in LOGS.rejected_logs(logs).collect()}
     assert rejected == {0: "bad_topic_count", 1: "bad_data", 2: "bad_topic"}
+
+
+def _transfer_log(token, tx, index, when, sender, receiver, data=None, topic=TRANSFER_TOPIC):
+    pad = lambda a: "0x" + "0" * 24 + a[2:]
+    return ("origin", token, tx, index, 1, when, [topic, pad(sender), pad(receiver)], data or _word(1))
+
+
+def test_token_window_features_split_tokens_and_drop_repeats(spark):
+    token_a, token_b = "0x" + "A1" * 20, "0x" + "b2" * 20
+    s1, s2, r1 = "0x" + "11" * 20, "0x" + "22" * 20, "0x" + "33" * 20
+    at = lambda ms: START + timedelta(milliseconds=ms)
+    rows = [
+        _transfer_log(token_a, "0x" + "1" * 64, 0, at(0), s1, r1),
+        _transfer_log(token_a, "0x" + "1" * 64, 0, at(0), s1, r1),  # the same event delivered twice
+        _transfer_log(token_a, "0x" + "1" * 64, 1, at(250), s1, r1),
+        _transfer_log(token_a, "0x" + "2" * 64, 0, at(1500), s2, r1),
+        _transfer_log(token_a, "0x" + "3" * 64, 0, at(1600), s2, s1, topic=APPROVAL_TOPIC),
+        _transfer_log(token_b, "0x" + "4" * 64, 0, at(400), s2, r1),
+        # Malformed log, made up for the test: the data word is cut short.
+        _transfer_log(token_b, "0x" + "5" * 64, 0, at(500), s1, r1, data="0x12"),
+    ]
+    logs = spark.createDataFrame(rows, CHAIN_LOGS)
+    decoded = LOGS.token_transfer_logs(logs)
+    assert decoded.count() == 4
+    got = {
+        r.token: r
+        for r in FT.window_features(decoded, keys=["chain", "token"]).collect()
+    }
+    assert set(got) == {token_a.lower(), token_b}
+    a, b = got[token_a.lower()], got[token_b]
+    assert (a.tx_count, a.unique_senders, a.unique_receivers, a.active_pairs) == (3, 2, 1, 2)
+    assert a.max_tx_in_1sec == 2 and a.min_interarrival == 0.25
+    assert abs(a.same_pair_ratio - 2 / 3) < 1e-12 and abs(a.top_sender_share - 2 / 3) < 1e-12
+    assert (b.tx_count, b.unique_senders, b.min_interarrival, b.std_interarrival) == (1, 1, 60.0, 0.0)
