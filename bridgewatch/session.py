@@ -16,6 +16,27 @@ SESSION_SETTINGS = {
 }
 
 
+# State store of the streaming jobs unless the cluster chose one: RocksDB
+# keeps window cells and event ids off the JVM heap, and changelog
+# checkpointing uploads only each micro-batch's changes instead of a full
+# snapshot.  A restarted query keeps the provider recorded in its checkpoint.
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Apply the job settings plus the streaming defaults the session does
+    not set itself."""
+    configure(spark)
+    for key, value in STREAMING_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in SESSION_SETTINGS.items():

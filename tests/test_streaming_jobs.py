@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from bridgewatch.schemas import FEED
+from bridgewatch.session import STREAMING_DEFAULTS, configure_streaming
 from bridgewatch.sources.store import RunStore
 from bridgewatch.streaming import jobs as SJ
 
@@ -66,3 +67,20 @@ def test_window_features_emit_each_window_once(spark):
     assert sorted(r.tx_count for r in out.values()) == [2, 2]
     first = out[T0]
     assert first.min_interarrival == 30.0 and first.unique_senders == 1
+
+
+def test_streaming_defaults_keep_a_chosen_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        configure_streaming(spark)
+        assert spark.conf.get(key) == STREAMING_DEFAULTS[key]
+        spark.conf.set(key, "org.example.ChosenProvider")
+        configure_streaming(spark)
+        assert spark.conf.get(key) == "org.example.ChosenProvider"
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
