@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bridgewatch.operators import ledger as LG
 from bridgewatch.operators import reconcile as RC
 from bridgewatch.operators import routing as RT
+from bridgewatch.operators.ranking import running_sum
 from bridgewatch.schemas import TOKEN_CALLS
 
 from .builders import BRIDGE, ZERO, START, addr, transfers
@@ -155,3 +158,20 @@ def test_hot_account_ranks_exactly(spark):
     assert missed.count() == 397
     first = missed.agg(F.min("ts")).first()[0]
     assert (first - START).total_seconds() == pytest.approx(0.75)
+
+
+def test_running_sum_across_days_equals_plain_window(spark):
+    """A hot key spread over several days, a quiet key and a null key: the
+    two-level bucketed running sum equals a single window's running sum."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        key = "hot" if i % 5 else rng.choice(["quiet", None])
+        second = rng.randrange(0, 4 * 86400)
+        rows.append((key, second, i, rng.randrange(-50, 100)))
+    rows += [("hot", 86399, 10_000, 7), ("hot", 86400, 10_001, 3)]  # both sides of a day boundary
+    df = spark.createDataFrame(rows, "k string, sec long, seq long, v long").repartition(5)
+    got = running_sum(df, ["k"], F.col("sec"), ["sec", "seq"], F.col("v"), "acc", span=86400)
+    plain = Window.partitionBy("k").orderBy("sec", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("acc", F.sum("v").over(plain))
+    assert sorted(got.select("seq", "acc").collect()) == sorted(want.select("seq", "acc").collect())
