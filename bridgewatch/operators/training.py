@@ -22,6 +22,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -168,11 +169,20 @@ def calibrate(scored: DataFrame, iterations: int = 25) -> tuple[float, float]:
 
     Two parameters, so Newton's method converges in a few steps; each step
     is one aggregate of the gradient and Hessian over the rows.  Targets are
-    smoothed as Platt proposed, which keeps separable data finite.
+    smoothed as Platt proposed, which keeps separable data finite.  The
+    (label, margin) pairs are kept once for all steps, so scoring runs one
+    time rather than once per step.
     """
     data = scored.where(F.col("margin").isNotNull()).select(
         F.col("label").cast("double").alias("y"), F.col("margin").alias("m")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _newton_sigmoid(data, iterations)
+    finally:
+        data.unpersist()
+
+
+def _newton_sigmoid(data: DataFrame, iterations: int) -> tuple[float, float]:
     counts = data.agg(F.sum("y").alias("pos"), F.count(F.lit(1)).alias("n")).first()
     pos, n = float(counts["pos"] or 0.0), float(counts["n"] or 0)
     neg = n - pos
