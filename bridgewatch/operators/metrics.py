@@ -74,7 +74,7 @@ def roc_auc(scored: DataFrame, score: str = "p_attack", label: str = "label") ->
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
     # Probabilities crowd near 0 and 1, so buckets are fine (2^20 of them);
-    # the bucket table is still small enough to scan in one task.
+    # their offsets are summed in spans of buckets, a dozen spans in all.
     bucket = F.floor(F.col("s") * 1048576)
     cum = running_sum(per_score, [], bucket, ["s"], F.col("neg"), "neg_upto")
     pairs = (F.col("neg_upto") - F.col("neg")) * F.col("pos") + F.col("neg") * F.col("pos") * 0.5
