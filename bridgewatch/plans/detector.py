@@ -160,8 +160,8 @@ def calibrate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     training split."""
     train, test = _split(spark, data_dir, seed)
     fit = TR.fit_detector(train, seed=seed, calibration=test)
-    a, b = TR.calibrate(MD.score(test, fit.detector))
-    return spark.createDataFrame([("sigmoid_a", a), ("sigmoid_b", b)], "term string, value double")
+    a, b = fit.detector.sigmoid_a, fit.detector.sigmoid_b
+    return spark.createDataFrame([("sigmoid_a", float(a)), ("sigmoid_b", float(b))], "term string, value double")
 
 
 def _metric_rows(scored: DataFrame, n_train: int) -> list[tuple[str, float]]:
@@ -229,8 +229,7 @@ def fit_final(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C, seed:
     train, test = _split(spark, data_dir, seed)
     held = TR.fit_detector(train, c=c, seed=seed, calibration=test)
     full = TR.fit_detector(MD.usable(labelled), c=c, seed=seed)
-    a, b = TR.calibrate(MD.score(test, held.detector))
-    full.detector.sigmoid_a, full.detector.sigmoid_b = a, b
+    full.detector.sigmoid_a, full.detector.sigmoid_b = held.detector.sigmoid_a, held.detector.sigmoid_b
     store = RunStore(spark, "fit_final")
     save_detector(store, spark, full.detector)
     cases = spark.createDataFrame(

@@ -13,6 +13,7 @@ from bridgewatch.operators import datasets as DS
 from bridgewatch.operators import metrics as ME
 from bridgewatch.operators import model as MD
 from bridgewatch.operators import training as TR
+from bridgewatch.plans import detector as D
 from bridgewatch.plans.detector import SMOKE_WINDOWS
 from bridgewatch.sources.tables import read_table
 
@@ -102,3 +103,19 @@ def test_training_quality_and_reference_windows(spark, sf_dir):
     a = {r.row_id: r.margin for r in MD.score(test, fit.detector).collect()}
     b = {r.row_id: r.margin for r in MD.score(test, back).collect()}
     assert a == b
+
+
+def test_calibration_beats_the_class_share_on_held_out_rows(spark, sf_dir):
+    terms = {r.term: r.value for r in D.calibrate(spark, sf_dir).collect()}
+    assert terms["sigmoid_a"] < 0
+    train, test = D._split(spark, sf_dir, 42)
+    fit = TR.fit_detector(train, calibration=test)
+    assert fit.detector.sigmoid_a == pytest.approx(terms["sigmoid_a"], rel=1e-6)
+    assert fit.detector.sigmoid_b == pytest.approx(terms["sigmoid_b"], rel=1e-6, abs=1e-9)
+    scored = MD.score(test, fit.detector)
+    eps = 1e-15
+    p = F.least(F.greatest(F.col("p_attack"), F.lit(eps)), F.lit(1 - eps))
+    loss = -F.avg(F.when(F.col("label") == 1, F.log(p)).otherwise(F.log(1 - p)))
+    share = scored.agg(F.avg("label")).first()[0]
+    constant = -(share * math.log(share) + (1 - share) * math.log(1 - share))
+    assert scored.agg(loss).first()[0] < constant
