@@ -9,6 +9,7 @@ from bridgewatch.operators import features as FT
 from bridgewatch.operators import ledger as LG
 from bridgewatch.operators import model as MD
 from bridgewatch.operators import reconcile as RC
+from bridgewatch.plans import traffic
 from bridgewatch.plans.common import clean_transfers
 from bridgewatch.sources.tables import read_table
 
@@ -41,3 +42,13 @@ def test_chain_filter_reaches_the_scans(spark, small_dir):
     t = FT.origin(clean_transfers(spark, small_dir))
     text = plan_text(t)
     assert text.count("EqualTo(chain,origin)") >= 2
+
+
+def test_token_features_and_allowances_stay_spread(spark, small_dir):
+    for df in (
+        traffic.token_window_features(spark, small_dir),
+        LG.allowances(read_table(spark, small_dir, "token_calls")),
+    ):
+        text = plan_text(df)
+        assert "EvalPython" not in text and "PythonUDF" not in text
+        assert "SinglePartition" not in text
