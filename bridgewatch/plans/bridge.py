@@ -9,7 +9,7 @@ from ..constants import BRIDGE, ZERO
 from ..operators import reconcile as RC
 from ..operators import routing as RT
 from ..operators import scan as SC
-from ..sources.store import RunStore
+from ..sources.store import RunStore, laid_out
 from .common import clean_transfers, materialized_transfers, tables
 
 
@@ -28,7 +28,8 @@ def settle_bridge_transfers(spark: SparkSession, data_dir: str, bridge: str = BR
     actions owed and write them; return the actions table."""
     store = RunStore(spark, "settle_bridge_transfers")
     routed = RT.route(clean_transfers(spark, data_dir), bridge, zero)
-    store.write(routed.withColumn("day", F.to_date("ts")), "routed_transfers", partition_by=["chain", "day"])
+    routed = laid_out(routed.withColumn("day", F.to_date("ts")), ["chain", "day"], ["block_number"])
+    store.write(routed, "routed_transfers", partition_by=["chain", "day"])
     routed_back = store.read("routed_transfers")
     actions = RT.settlement_actions(routed_back, bridge, zero)
     store.write(actions, "actions")

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as IG
 from ..schemas import TRANSFERS
-from ..sources.store import RunStore
+from ..sources.store import RunStore, laid_out
 from .common import tables
 
 
 def write_transfers(store: RunStore, transfers: DataFrame, name: str = "transfers") -> DataFrame:
     """Write the clean table partitioned by chain and day, rows sorted by
     block within each file so block-range scans skip row groups, and read it
-    back with its declared schema.  Range partitioning on (chain, day,
-    block) splits a flooded day over many writers instead of one."""
-    out = transfers.withColumn("day", F.to_date("ts"))
-    out = out.repartitionByRange("chain", "day", "block_number").sortWithinPartitions("block_number")
+    back with its declared schema.  A flooded day is split over several
+    writers; no sampling pass is needed."""
+    out = laid_out(transfers.withColumn("day", F.to_date("ts")), ["chain", "day"], ["block_number"])
     store.write(out, name, partition_by=["chain", "day"])
     return store.read(name).select(*TRANSFERS.fieldNames())
 

@@ -55,6 +55,17 @@ class RunStore:
         return path_exists(self.spark, self.path(name))
 
 
+def laid_out(df: DataFrame, partition_by, order=()) -> DataFrame:
+    """``df`` arranged for a write partitioned by ``partition_by``: each
+    partition value goes to its own writer (adaptive execution splits a
+    large one over several and packs small ones together), so files are
+    few and full; rows are sorted by the partition columns and then
+    ``order``, which is the order the partitioned writer needs, so it adds
+    no sort of its own and ``order`` holds inside every file."""
+    cols = list(partition_by)
+    return df.hint("rebalance", *cols).sortWithinPartitions(*cols, *order)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     if path.startswith("file:"):

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bridgewatch.operators import ingest as IG
+from bridgewatch.plans.common import clean_transfers
+from bridgewatch.plans.ingest import write_transfers
+from bridgewatch.sources.store import RunStore
 from bridgewatch.sources.tables import read_table
 
 KEY = ["chain", "transaction_hash", "log_index"]
@@ -40,3 +46,14 @@ def test_row_order_and_partitioning_do_not_matter(spark, small_dir):
     a = IG.ingest_transfers(pushed, polled)
     b = IG.ingest_transfers(pushed.repartition(7).orderBy(F.rand(3)), polled.repartition(3))
     assert same(a, b)
+
+
+def test_clean_table_files_are_in_block_order(spark, sf_dir):
+    store = RunStore(spark, "layout_check")
+    back = write_transfers(store, clean_transfers(spark, sf_dir))
+    files = glob.glob(store.path("transfers").replace("file:", "", 1) + "/chain=*/day=*/*.parquet")
+    assert files
+    for f in files:
+        blocks = pq.read_table(f, columns=["block_number"]).column(0).to_pylist()
+        assert blocks == sorted(blocks), f
+    assert back.count() == clean_transfers(spark, sf_dir).count()
