@@ -64,3 +64,24 @@ def test_matches_direct_computation(spark, events, parts):
         assert g.same_pair_ratio <= g.top_sender_share <= 1
         assert 0 <= g.sender_entropy <= math.log2(g.unique_senders) + 1e-12
         assert max(g.unique_senders, g.unique_receivers) <= g.active_pairs <= g.tx_count
+
+
+KEYED_EVENT = st.tuples(st.integers(0, 179_999), st.integers(1, 4), st.integers(1, 3), st.sampled_from(["origin", "destination"]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(KEYED_EVENT, min_size=1, max_size=40), st.integers(1, 5))
+def test_keyed_windows_match_direct_computation_per_key(spark, events, parts):
+    rows = [(chain, ms, addr(s), addr(100 + r), 1) for ms, s, r, chain in events]
+    df = transfers(spark, rows).repartition(parts)
+    feats = FT.window_features(df, keys=["chain"]).withColumn("wms", F.unix_millis("window_start"))
+    base = feats.sparkSession.range(1).select(F.unix_millis(F.lit(START)).alias("b")).first()["b"]
+    got = {(r.chain, r.wms - base): r for r in feats.collect()}
+    want = {}
+    for chain in ("origin", "destination"):
+        mine = [(ms, s, r) for ms, s, r, c in events if c == chain]
+        want.update({(chain, ws): w for ws, w in direct(mine).items()})
+    assert set(got) == set(want)
+    for key, w in want.items():
+        for k, v in w.items():
+            assert math.isclose(getattr(got[key], k), v, rel_tol=1e-9, abs_tol=1e-9), (key, k, getattr(got[key], k), v)
