@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import RunStore
-from . import decontamination, exact_dedup, jaccard_join, packing, sharding, substring_dedup, warc
+from . import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    licences,
+    packing,
+    personal_data,
+    sharding,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +33,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are, or carry, a known licence text or notice."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes, equal texts together."""
     shards = sharding.shard_by_bytes(_table(spark, data_dir, "documents"), shards=24)
@@ -37,6 +53,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
 
 
+def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
+    """The severity model of a folder's labelled documents."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.fit_severity(_table(spark, data_dir, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    return toxicity.severity(_table(spark, data_dir, "documents"), severity_model(spark, data_dir))
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicates among documents, up to runs of blanks."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
