@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _CLASS = r"[$,4<DLT\\dlt|]"
 CUT = rf"(?<={_CLASS}{_CLASS} )"
 
+# Runs of ASCII blanks other than a single space, which stays as it is.
+BLANK_RUN = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal but for runs of ASCII blanks.
@@ -29,9 +32,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     equal in id and text come back as one row but count in ``group_size``; a
     null id is kept only where its group has no other.
     """
-    texts = docs.select(
-        "doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").alias("text")
-    )
+    texts = docs.select("doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " ").alias("text"))
     chunks = (
         texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.posexplode(F.split("text", CUT)).alias("place", "chunk"))
         .select("doc_id", "text_sha256", "place", F.xxhash64("chunk").alias("name"), F.unhex(F.sha2("chunk", 256)).alias("digest"))

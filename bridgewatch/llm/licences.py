@@ -18,7 +18,7 @@ EQUIVALENT = [
 # A line that only says who holds the copyright.
 _HOLDER = r"(?m)^[^a-z\n]{0,9}(?:copyright|\(c\)|©)[^\n]*$"
 # Everything but letters, digits and line ends; beyond ASCII, the usual marks.
-_PUNCTUATION = r"[\x00-\x09\x0B-/:-@\[-`{-\x7F\xA0«»‘’“”–—…]+"
+_PUNCTUATION = "\t\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\xa0«»‘’“”–—…"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -32,11 +32,16 @@ def canonical(text: Column) -> Column:
     lowered = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _HOLDER, "")
     for variant, form in EQUIVALENT:
         lowered = F.replace(lowered, F.lit(variant), F.lit(form))
-    return F.regexp_replace(lowered, _PUNCTUATION, " ")
+    return _single_spaced(F.translate(lowered, _PUNCTUATION, " " * len(_PUNCTUATION)))
+
+
+def _single_spaced(text: Column) -> Column:
+    # Single spaces, by far the most, do not match and so cost nothing.
+    return F.regexp_replace(text, "  +", " ")
 
 
 def _digest(canonical_text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
+    return F.sha2(F.trim(_single_spaced(F.translate(canonical_text, "\n", " "))), 256)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
