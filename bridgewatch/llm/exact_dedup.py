@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import RunStore
+
 # A text is cut after a space that follows two characters of this class: those
 # whose code is 4 modulo 8, about one place in a few hundred characters.  Where
 # a cut falls depends on the text around it only, so equal passages are cut alike.
@@ -49,7 +51,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             F.count(F.when(F.col("place") == 0, 1)).alias("copies"),
         )
     )
+    # Both sides of the last join are read from files: only then can adaptive
+    # execution split a recipe that a large part of all documents share.
+    store = RunStore(docs.sparkSession, "exact-dedup")
+    store.write(recipes, "recipes")
+    recipes = store.read("recipes", recipes.schema)
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    store.write(groups, "groups")
+    groups = store.read("groups", groups.schema)
     return recipes.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",

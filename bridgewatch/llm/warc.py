@@ -88,13 +88,18 @@ def read_archives(spark: SparkSession, path: str, store: RunStore, keep_payload:
     )
     store.write(fragments.mapInArrow(_candidates(keep_payload), _CANDIDATES), "candidates")
     records = _on_chain(store.read("candidates", _CANDIDATES), store)
-    whole = records.where("record_type != 'revisit'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("payload_bytes").alias("full_bytes"), F.max("payload_digest").alias("full_digest")
-    )
-    return records.join(whole, "refers_to", "left").select(
-        "page_id", "url", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to", "payload",
+    # Written, so that adaptive execution can split a page that many revisit.
+    store.write(
+        records.where("record_type != 'revisit'").groupBy(F.col("page_id").alias("refers_to"))
+        .agg(F.max("payload_bytes").alias("full_bytes"), F.max("payload_digest").alias("full_digest")),
+        "responses",
     )
+    responses = store.read("responses", "refers_to long, full_bytes long, full_digest string")
+    columns = "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
+    revisits = records.where("record_type = 'revisit'").join(responses, "refers_to", "left")
+    revisits = revisits.withColumn("payload_bytes", F.coalesce("full_bytes", "payload_bytes"))
+    revisits = revisits.withColumn("payload_digest", F.coalesce("full_digest", "payload_digest"))
+    return records.where("record_type != 'revisit'").select(*columns).unionByName(revisits.select(*columns))
 
 
 def _on_chain(candidates: DataFrame, store: RunStore) -> DataFrame:
