@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from .words import BLANKS, slices, words_of
 WINDOW = 4096
 END_OF_TEXT = 1
 # Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+# Marks at which the tokenizer parts words anyway.  Those that special tokens
+# are written with are left out, so that they stay whole.
+MARKS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
@@ -33,7 +37,7 @@ def pack_documents(
     """Pack documents into as few sequences of at most ``window`` tokens as it can.
 
     ``tokenizer`` is the content of a tokenizer file of the ``tokenizers``
-    library whose tokens never span ASCII blanks.  Each document is its tokens
+    library that ignores case and blanks and parts letters from punctuation.  Each document is its tokens
     and then id 1; only a document longer than ``window`` is cut, and only its
     last piece may be short.  A sequence has three capacities: tokens, pieces
     (``max_pieces``) and attention cost (``max_attention``, the sum of squared
@@ -148,6 +152,9 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer.decode())
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -155,9 +162,36 @@ class WordTokens:
         self._ids = np.zeros(1 << 20, np.int32)
         self._starts = np.zeros(REMEMBERED_WORDS + 1, np.int64)
 
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after the other, and how many each has.
+
+        Words of letters only go through the tokenizer together, since each
+        ends with a token that ends a word; the others go alone.
+        """
+        plain = [k for k, text in enumerate(texts) if text.isalpha()]
+        together = self._tokenizer.encode_batch_fast(
+            [" ".join(texts[k] for k in plain[at : at + 64]) for at in range(0, len(plain), 64)], add_special_tokens=False
+        )
+        joined = np.fromiter(chain.from_iterable(e.ids for e in together), np.int32)
+        ends = np.flatnonzero(self._ends_word[joined]) + 1
+        if len(ends) != len(plain):
+            plain, joined, ends = [], joined[:0], ends[:0]
+        counts = np.zeros(len(texts), np.int64)
+        counts[plain] = np.diff(ends, prepend=0)
+        alone = np.setdiff1d(np.arange(len(texts)), plain)
+        each = [e.ids for e in self._tokenizer.encode_batch_fast([texts[k] for k in alone], add_special_tokens=False)]
+        counts[alone] = [len(ids) for ids in each]
+        is_plain = np.zeros(len(texts), bool)
+        is_plain[plain] = True
+        from_plain = np.repeat(is_plain, counts)
+        out = np.empty(len(from_plain), np.int32)
+        out[from_plain] = joined
+        out[~from_plain] = np.fromiter(chain.from_iterable(each), np.int32)
+        return out, counts
+
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after the other, and each text's first."""
-        words = words_of(data, offsets, BLANKS, False)
+        words = words_of(data, offsets, BLANKS, True, MARKS)
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self._known) + len(hashes) > REMEMBERED_WORDS:
             self._forget()
@@ -165,16 +199,16 @@ class WordTokens:
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self._known]
         if new:
-            whole = data.tobytes()
-            texts = [whole[words.starts[first[k]] : words.ends[first[k]]].decode() for k in new]
-            for k, encoded in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                number = len(self._known)
-                self._known[keys[k]] = number
-                begin, ids = self._starts[number], encoded.ids
-                if begin + len(ids) > len(self._ids):
-                    self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(ids)), np.int32)])
-                self._ids[begin : begin + len(ids)] = ids
-                self._starts[number + 1] = begin + len(ids)
+            whole = words.data.tobytes()
+            texts = [whole[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
+            ids, counts = self._encode(texts)
+            begin = len(self._known)
+            ends = self._starts[begin] + np.cumsum(counts)
+            if ends[-1] > len(self._ids):
+                self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), int(ends[-1])), np.int32)])
+            self._ids[self._starts[begin] : ends[-1]] = ids
+            self._starts[begin + 1 : begin + 1 + len(new)] = ends
+            self._known.update(zip((keys[k] for k in new), range(begin, begin + len(new))))
         number = np.array([self._known[key] for key in keys], np.int64)[word]
         count = self._starts[number + 1] - self._starts[number]
         ends = np.concatenate([[0], np.cumsum(count)])

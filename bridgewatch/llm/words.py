@@ -69,8 +69,14 @@ class Words:
         return at, mix((sums[at + size] - sums[at]) * inverses[at])
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, separators: bytes, fold_case: bool) -> Words:
-    """Cut texts, given as bytes and their n + 1 offsets, into words."""
+def words_of(
+    data: np.ndarray, offsets: np.ndarray, separators: bytes, fold_case: bool, marks: bytes = b""
+) -> Words:
+    """Cut texts, given as bytes and their n + 1 offsets, into words.
+
+    Words are also cut between an ASCII letter and one of ``marks``, in either
+    order, but not after an apostrophe.
+    """
     if fold_case:
         data = _lower_table()[data]
     inside = np.zeros(len(data) + 1, bool)
@@ -83,6 +89,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, separators: bytes, fold_case
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
     stops[edges] |= inside[edges - 1]
+    if marks:
+        kind = _kinds(marks)[data]
+        cut = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+        cut = cut[data[cut - 1] != 39]
+        begins[cut] = stops[cut] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
@@ -145,6 +156,15 @@ def _lower_table() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=2)
+def _kinds(marks: bytes) -> np.ndarray:
+    """1 for ASCII letters, 2 for ``marks``, 9 for any other byte."""
+    table = np.full(256, 9, np.uint8)
+    table[65:91] = table[97:123] = 1
+    table[list(marks)] = 2
+    return table
+
+
 @lru_cache(maxsize=4)
 def _separator_table(separators: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
