@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from .words import BLANKS, slices, words_of
 WINDOW = 4096
 END_OF_TEXT = 1
 # Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 # Marks at which the tokenizer parts words anyway.  Those that special tokens
 # are written with are left out, so that they stay whole.
 MARKS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
@@ -59,9 +60,10 @@ def pack_documents(
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = fill_sequences(lengths, window, max_pieces or window, max_attention or window * window, weights)
     ranked = with_rank(pieces, "length", F.struct("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], "rank")
-    schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(_place(places), schema).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    place = F.pandas_udf(_place(places), "sequence_id long, offset long")
+    # Only length and rank go through Python; the ids stay where they are.
+    return ranked.withColumn("at", place("length", "rank")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset", "ids"
     )
 
 
@@ -123,24 +125,15 @@ def fill_sequences(
 
 
 def _place(places: np.ndarray):
-    """Add sequence and offset to pieces ranked within their length."""
+    """Sequence and offset of pieces, given by length and rank within it."""
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
+    # Length and rank as one number, in the order of the places.
+    span = int(places[:, 1].max() + 1) if len(places) else 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths, first = np.unique(places[:, 0], return_index=True)
-        ends = np.append(first[1:], len(places))
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            row = np.zeros(len(length), np.int64)
-            for kind in np.unique(length):
-                k, own = np.searchsorted(lengths, kind), length == kind
-                row[own] = first[k] + np.searchsorted(places[first[k] : ends[k], 1], rank[own], "right") - 1
-            sequence = places[row, 3] + rank - places[row, 1]
-            yield (
-                batch.drop_columns(["rank"])
-                .append_column("sequence_id", pa.array(sequence, pa.int64()))
-                .append_column("offset", pa.array(places[row, 4], pa.int64()))
-            )
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        wanted = length.to_numpy() * span + np.minimum(rank.to_numpy(), span - 1)
+        row = places[np.searchsorted(places[:, 0] * span + places[:, 1], wanted, "right") - 1]
+        return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
 
     return place
 
