@@ -16,7 +16,7 @@ from ..constants import DECIMALS
 BASE = T.DecimalType(38, 0)
 TOKENS = T.DecimalType(38, 18)
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -54,7 +54,7 @@ def tokens(amount) -> Column:
 
 
 _ASCII_BLANKS = " \t\n\r\f\u000b"
-_TOKEN_FORM = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+_TOKEN_FORM = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 
 
 def parse_tokens(text) -> tuple[Column, Column]:
@@ -68,7 +68,7 @@ def parse_tokens(text) -> tuple[Column, Column]:
     raw = _col(text)
     t = F.btrim(raw, F.lit(_ASCII_BLANKS))
     whole = F.regexp_extract(t, r"^([0-9]*)", 1)
-    frac = F.regexp_extract(t, r"\.([0-9]*)$", 1)
+    frac = F.regexp_extract(t, r"\.([0-9]*)\z", 1)
     scaled = F.concat(whole, F.rpad(frac, DECIMALS, "0"))
     significant = F.regexp_replace(scaled, r"^0+", "")
     reason = (
@@ -103,9 +103,11 @@ def hex_uint256_text(hex64) -> Column:
 
         def carry_step(s, k):
             t = (F.element_at(acc, k + 1) * two32 + s["carry"]).cast(BASE)
+            low = F.pmod(t, base18).cast(BASE)
+            # Without the remainder the division is exact; with it, it would round.
             return F.struct(
-                F.concat(s["out"], F.array(F.pmod(t, base18).cast(BASE))).alias("out"),
-                (t.cast(BASE) / base18).cast("bigint").cast(BASE).alias("carry"),
+                F.concat(s["out"], F.array(low)).alias("out"),
+                ((t - low).cast(BASE) / base18).cast("bigint").cast(BASE).alias("carry"),
             )
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(4)), start, carry_step, lambda s: s["out"])
@@ -113,3 +115,24 @@ def hex_uint256_text(hex64) -> Column:
     limbs18 = F.aggregate(limbs, F.array_repeat(zero, 5), add_limb)
     text = F.concat_ws("", F.reverse(F.transform(limbs18, lambda d: F.lpad(d.cast("string"), 18, "0"))))
     return F.regexp_replace(text, r"^0+(?=.)", "")
+
+
+def exact_sum(amount, window=None) -> Column:
+    """Sum of decimal(38,0) amounts, null only if the sum itself does not fit
+    or there is nothing to add.  The last 18 digits and the rest are summed apart, so sums
+    on the way may exceed 38 digits."""
+    unit = F.lit(10**18).cast(BASE)
+
+    def parted(value: Column) -> tuple[Column, Column]:
+        low = (value % unit).cast(BASE)
+        return ((value - low).cast(BASE) / unit).cast(BASE), low
+
+    high, low = (F.sum(part) for part in parted(_col(amount).cast(BASE)))
+    if window is not None:
+        high, low = high.over(window), low.over(window)
+    carry, low = parted(low.cast(BASE))
+    high = (high + carry).cast(BASE)
+    # Both parts get the sign of the sum, so neither goes beyond it.
+    shift = F.when((high < 0) & (low > 0), 1).when((high > 0) & (low < 0), -1).otherwise(0)
+    high, low = high + shift, low - shift * unit
+    return F.try_add(F.try_multiply(high.cast(BASE), unit), low.cast(BASE)).try_cast(BASE)

@@ -15,8 +15,9 @@ from ..constants import FEATURES
 from .model import usable
 from .ranking import row_rank
 
-# Buckets of the 64-bit shuffle hash used to spread ranks over tasks.
-HASH_BUCKET_BITS = 10
+# Leading bits of the 64-bit shuffle hash that name a row's bucket: fine
+# enough for a bucket to hold a few thousand rows of a table of billions.
+HASH_BUCKET_BITS = 20
 
 
 def shuffle_key(seed: int, salt: str = "shuffle") -> Column:

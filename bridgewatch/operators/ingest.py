@@ -53,7 +53,7 @@ def invalid_reason(df: DataFrame) -> Column:
         F.when(F.col("sender").isNull(), F.lit("missing_sender"))
         .when(F.col("receiver").isNull(), F.lit("missing_receiver"))
         .when(F.col("amount_text").isNull(), F.lit("missing_amount"))
-        .when(~F.col("amount_text").rlike("^[0-9]+$"), F.lit("malformed_amount"))
+        .when(~F.col("amount_text").rlike(r"^[0-9]+\z"), F.lit("malformed_amount"))
         .when(F.col("amount").isNull(), F.lit("amount_too_large"))
     )
 

@@ -82,25 +82,10 @@ def standardized(d: Detector, cols=None) -> list[Column]:
     ]
 
 
-# Up to this many (landmark, feature) terms the margin is written out as
-# plain arithmetic, which compiles into generated code; larger models use
-# array functions over literal arrays, which keep the expression small.
-INLINE_TERMS = 256
-
-
 def margin(d: Detector, cols=None) -> Column:
     """The decision value as one column expression; null if any feature is
     null."""
     z = standardized(d, cols)
-    if len(d.landmarks) * len(z) <= INLINE_TERMS:
-        total = F.lit(float(d.intercept))
-        for alpha, mark in zip(d.alphas, d.landmarks):
-            dist = None
-            for zi, vi in zip(z, mark):
-                term = (zi - F.lit(float(vi))) * (zi - F.lit(float(vi)))
-                dist = term if dist is None else dist + term
-            total = total + F.lit(float(alpha)) * F.exp(F.lit(-float(d.gamma)) * dist)
-        return total
     zs = F.array(*z)
     marks = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in d.landmarks])
     alphas = F.array(*[F.lit(float(a)) for a in d.alphas])

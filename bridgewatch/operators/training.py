@@ -18,7 +18,6 @@ aggregate over the training rows.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +33,6 @@ from .datasets import fit_scaler, standardize
 from .model import Detector
 
 DEFAULT_C = 0.2
-ROWS_PER_PARTITION = 20000
 DEFAULT_LANDMARKS = 128
 
 
@@ -128,12 +126,9 @@ def fit_detector(
     def mapped(df: DataFrame) -> DataFrame:
         return _feature_map(df, marks, whiten, gamma).select("label", array_to_vector("phi").alias("features"))
 
-    # The solver runs one distributed aggregate per iteration; partitions
-    # sized to the data (about ROWS_PER_PARTITION rows each) keep that
-    # aggregate from paying for many near-empty tasks on small tables while
-    # still spreading a large table over the whole cluster.
-    parts = max(1, min(math.ceil(n / ROWS_PER_PARTITION), 4 * train.sparkSession.sparkContext.defaultParallelism))
-    mapped_train = mapped(train_z).repartition(parts).cache()
+    # Mapped where the rows are: the table keeps its partitions, so the wide
+    # vectors are never shuffled.
+    mapped_train = mapped(train_z).cache()
     svm = LinearSVC(
         featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n, 1)),
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6,

@@ -11,7 +11,6 @@ from ..operators import datasets as DS
 from ..operators import metrics as ME
 from ..operators import model as MD
 from ..operators import training as TR
-from ..operators.synthesis import synth_training_set as synth_rows
 from ..schemas import LABELLED_WINDOWS, MODEL_TERMS
 from ..sources.store import RunStore
 from .common import tables
@@ -259,14 +258,3 @@ def training_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store.path("labelled_windows_csv")
     write_training_csv(_labelled(spark, data_dir), path)
     return read_training_csv(spark, path)
-
-
-def generate_training_set(
-    spark: SparkSession, n_normal: int = 1500, n_per_attack: int = 375, seed: int = 42, layout=None
-) -> DataFrame:
-    """A generated balanced training table; with ``layout`` (a schema such
-    as the labelled table's) its columns are cast to that layout."""
-    out = synth_rows(spark, n_normal, n_per_attack, seed)
-    if layout is None:
-        return out
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in layout])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..constants import APPROVAL_TOPIC, TRANSFER_TOPIC
 from ..functions.amounts import hex_uint256_text
 
-_WORD = r"^0x[0-9a-fA-F]{64}$"
+_WORD = r"^0x[0-9a-fA-F]{64}\z"
 
 
 def _classified(logs: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from .builders import START
 
 
 def test_base_units_edges(spark):
-    vals = ["0", "1", str(2**64), "9" * 38, "1" + "0" * 38, str(2**256 - 1), None, "-1", "1.5", " 1"]
+    vals = ["0", "1", str(2**64), "9" * 38, "1" + "0" * 38, str(2**256 - 1), None, "-1", "1.5", " 1", "1\n", "1\u0085", "1\u2028"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r.a for r in df.select(A.base_units("v").alias("a")).collect()]
     assert got[:4] == [Decimal(0), Decimal(1), Decimal(2**64), Decimal("9" * 38)]
-    assert got[4:] == [None] * 6
+    assert got[4:] == [None] * 9
 
 
 def test_tokens_round_trip(spark):
@@ -41,6 +41,7 @@ def test_parse_tokens_reasons(spark):
         None: "null_or_empty", "": "null_or_empty", "  ": "null_or_empty", "1.5": None, " 2 ": None, ".5": None,
         "5.": "malformed", "-5": "malformed", "1e3": "malformed", "1,5": "malformed", "12 ETH": "malformed",
         "٣٥": "malformed", "0.1234567890123456789": "too_many_decimals", "1" * 21: "too_large", "0": None,
+        "12\u0085": "malformed", "12\u2028": "malformed", "12\n": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     a, r = A.parse_tokens("t")
@@ -56,7 +57,8 @@ def _word(n: int) -> str:
 
 def test_decode_matches_python_integers(spark):
     rng = random.Random(7)
-    values = [0, 1, 2**64 - 1, 2**64, 10**38, 2**256 - 1] + [rng.getrandbits(256) for _ in range(30)]
+    values = [0, 1, 2**64 - 1, 2**64, 10**38, 2**256 - 1]
+    values += [10**18 - 1, 2 * 10**18 - 1, 1999999500000000000, 10**36 - 1, 3 * 10**54 - 1] + [rng.getrandbits(256) for _ in range(30)]
     a, b = "0x" + "ab" * 20, "0x" + "Cd" * 20
     rows = []
     for i, v in enumerate(values):
