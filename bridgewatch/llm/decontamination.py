@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import NOT_ALPHANUMERIC
+from .words import NOT_ALPHANUMERIC, in_small_batches
 
 WINDOW = 10
 # Text of benchmark items in one automaton; more items take further scans.
@@ -49,7 +49,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     found = None
     for scan in range(scans):
         items = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(scans)) == scan)
-        part = texts.mapInArrow(_scanner(windows_of(items, window)), _FOUND)
+        part = in_small_batches(texts).mapInArrow(_scanner(windows_of(items, window)), _FOUND)
         found = part if found is None else found.unionByName(part)
 
     def together(name: str):

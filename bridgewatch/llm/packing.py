@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import RunStore
 from .ranks import with_rank
-from .words import BLANKS, slices, words_of
+from .words import BLANKS, in_small_batches, slices, words_of
 
 WINDOW = 4096
 END_OF_TEXT = 1
@@ -55,7 +55,7 @@ def pack_documents(
     its place by its rank among the pieces of its length.
     """
     store = RunStore(docs.sparkSession, "packing")
-    store.write(docs.select("doc_id", "text").mapInArrow(_tokenise(tokenizer, window, keep_ids), _PIECES), "pieces")
+    store.write(in_small_batches(docs.select("doc_id", "text")).mapInArrow(_tokenise(tokenizer, window, keep_ids), _PIECES), "pieces")
     pieces = store.read("pieces", _PIECES)
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = fill_sequences(lengths, window, max_pieces or window, max_attention or window * window, weights)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import NOT_ALPHANUMERIC, Words, mix, slices, words_of
+from .words import NOT_ALPHANUMERIC, Words, in_small_batches, mix, slices, words_of
 
 # Labelled documents used for fitting: those with the smallest hash of their id.
 TRAINING_ROWS = 10_000
@@ -44,7 +44,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_rows: int = TRAINING_RO
     chosen = chosen.dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(max_rows)
     # At most max_rows ids.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    table = sample.mapInArrow(_features, "doc_id long, grade int, features array<long>").toArrow()
+    table = in_small_batches(sample).mapInArrow(_features, "doc_id long, grade int, features array<long>").toArrow()
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     grade = table["grade"].to_numpy()
     lists = table["features"].combine_chunks()
@@ -94,7 +94,7 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                 "p_toxic": pa.array(p[:, 0]), "toxic": pa.array(p[:, 0] >= 0.5),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, severity double, p_toxic double, toxic boolean")
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(score, "doc_id long, severity double, p_toxic double, toxic boolean")
 
 
 def _word_features(words: Words) -> np.ndarray:

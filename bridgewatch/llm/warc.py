@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import RunStore
+from .words import in_small_batches
 
 VERSION = b"WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -86,7 +87,7 @@ def read_archives(spark: SparkSession, path: str, store: RunStore, keep_payload:
         F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
     )
-    store.write(fragments.mapInArrow(_candidates(keep_payload), _CANDIDATES), "candidates")
+    store.write(in_small_batches(fragments).mapInArrow(_candidates(keep_payload), _CANDIDATES), "candidates")
     records = _on_chain(store.read("candidates", _CANDIDATES), store)
     # Written, so that adaptive execution can split a page that many revisit.
     store.write(

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # The six ASCII blanks: tab, line feed, vertical tab, form feed, carriage return, space.
 BLANKS = bytes([9, 10, 11, 12, 13, 32])
@@ -27,6 +28,11 @@ WORD_BASE = 0xD1342543DE82EF95
 # large, within a task's memory.  A longer text is handled alone.
 SLICE_BYTES = 1 << 19
 
+# Rows sent to Python at once, in bytes.  Spark by default counts rows only,
+# and 10,000 long texts at once can exceed an executor's memory.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -98,6 +104,15 @@ def words_of(
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on sends Python about BATCH_BYTES at
+    once, unless it sets a size of its own.  A longer row goes alone."""
+    conf = df.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return df
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``limit`` bytes: index of the first text, their
     bytes, and their offsets.  A null text counts as empty."""
@@ -130,7 +145,11 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-@lru_cache(maxsize=4)
+# Powers kept between calls; a longer text has its own worked out and let go.
+KEPT_POWERS = 1 << 20
+
+
+@lru_cache(maxsize=2)
 def _powers_to(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     steps = np.full(n, base, np.uint64)
     steps[0] = 1
@@ -141,7 +160,9 @@ def _powers_to(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse modulo 2^64, at least ``n`` of each."""
-    return _powers_to(base, 1 << max(20, (n - 1).bit_length()))
+    if n > KEPT_POWERS:
+        return _powers_to.__wrapped__(base, n)
+    return _powers_to(base, KEPT_POWERS)
 
 
 @lru_cache(maxsize=1)
