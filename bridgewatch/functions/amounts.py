@@ -117,22 +117,29 @@ def hex_uint256_text(hex64) -> Column:
     return F.regexp_replace(text, r"^0+(?=.)", "")
 
 
-def exact_sum(amount, window=None) -> Column:
-    """Sum of decimal(38,0) amounts, null only if the sum itself does not fit
-    or there is nothing to add.  The last 18 digits and the rest are summed apart, so sums
-    on the way may exceed 38 digits."""
-    unit = F.lit(10**18).cast(BASE)
+def parts(amount) -> tuple[Column, Column]:
+    """All digits of a decimal(38,0) amount but the last 18, and the last 18."""
+    value, unit = _col(amount).cast(BASE), F.lit(10**18).cast(BASE)
+    low = (value % unit).cast(BASE)
+    return ((value - low).cast(BASE) / unit).cast(BASE), low
 
-    def parted(value: Column) -> tuple[Column, Column]:
-        low = (value % unit).cast(BASE)
-        return ((value - low).cast(BASE) / unit).cast(BASE), low
 
-    high, low = (F.sum(part) for part in parted(_col(amount).cast(BASE)))
-    if window is not None:
-        high, low = high.over(window), low.over(window)
-    carry, low = parted(low.cast(BASE))
+def from_parts(high: Column, low: Column) -> Column:
+    """The amount whose parts are given, or sums of them; null if it does not fit."""
+    unit = F.lit(10**18).cast(BASE)
+    carry, low = parts(low)
     high = (high + carry).cast(BASE)
     # Both parts get the sign of the sum, so neither goes beyond it.
     shift = F.when((high < 0) & (low > 0), 1).when((high > 0) & (low < 0), -1).otherwise(0)
     high, low = high + shift, low - shift * unit
     return F.try_add(F.try_multiply(high.cast(BASE), unit), low.cast(BASE)).try_cast(BASE)
+
+
+def exact_sum(amount, window=None) -> Column:
+    """Sum of decimal(38,0) amounts, null only if the sum itself does not fit
+    or there is nothing to add.  The last 18 digits and the rest are summed apart, so sums
+    on the way may exceed 38 digits."""
+    high, low = (F.sum(part) for part in parts(amount))
+    if window is not None:
+        high, low = high.over(window), low.over(window)
+    return from_parts(high, low)

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 
 from bridgewatch.functions.amounts import exact_sum
-from bridgewatch.operators.ledger import balances, total_supply
+from bridgewatch.operators.ledger import balances, bridge_supply_check, total_supply
 
 BIG = 6 * 10**37
 
@@ -37,3 +37,12 @@ def test_ledger_totals_beyond_38_digits(spark):
     assert [r["balance"] for r in balances(df).collect()] == [Decimal(BIG)]
     supply = total_supply(df).collect()[0]
     assert (supply["minted"], supply["burned"], supply["supply"]) == (None, Decimal(BIG), Decimal(BIG))
+
+
+def test_days_after_an_overflow_have_their_exact_supply(spark):
+    zero, a = "0x" + "0" * 40, "0x" + "a" * 40
+    moves = [("2026-03-01", zero, a), ("2026-03-02", zero, a), ("2026-03-04", a, zero)]
+    df = spark.createDataFrame([(d, s, r, Decimal(BIG)) for d, s, r in moves], "d string, sender string, receiver string, amount decimal(38,0)")
+    days = bridge_supply_check(df.selectExpr("'destination' AS chain", "timestamp(d) AS ts", "*")).orderBy("day").collect()
+    assert [r["supply"] for r in days] == [Decimal(BIG), None, None, Decimal(BIG)]
+    assert [r["gap"] for r in days] == [Decimal(-BIG), None, None, Decimal(-BIG)]
