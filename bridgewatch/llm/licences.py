@@ -5,25 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .licence_texts import KNOWN
+from .licence_texts import known
 
 # Spellings and phrases that the public matching guidelines treat as equal,
 # lower case, with the form to use.
 EQUIVALENT = [
-    ("licence", "license"), ("sub-license", "sublicense"), ("copyright owner", "copyright holder"),
+    ("licence", "license"), ("sub-license", "sublicense"),
     ("isation", "ization"), ("organis", "organiz"), ("authoris", "authoriz"), ("recognis", "recogniz"),
     ("favour", "favor"), ("judgement", "judgment"), ("acknowledgement", "acknowledgment"),
-    ("whilst", "while"), ("per cent", "percent"), ("non-infringement", "noninfringement"), ("https:", "http:"),
+    ("whilst", "while"), ("non-infringement", "noninfringement"), ("https:", "http:"),
+]
+# What may follow "copyright" where the line goes on with a licence's wording.
+_WORDING = (
+    "notices?|holders?|owners?|laws?|licenses?|licences?|and|or|on|in|to|the|is|interests?|treaty|disclaimers?"
+    "|status|statements?|lines?|holdership|protection|resulting|doctrines|rights?|information|ownership|for|of|patents?|trademarks?|if|as|are|may|that|this|with|permissions?"
+)
+# A line that only says who holds the copyright: a year, a sign or a name follows.
+_HOLDER = (
+    r"(?m)^[^a-z\n]{0,9}(?:(?:copyright|copr\.)(?:[^a-z0-9\n]*[0-9]|[^a-z0-9\n]*\(c\)|[^a-z0-9\n]*[<{\[]|[^a-z0-9\n]+(?!(?:"
+    + _WORDING
+    + r")\b)[a-z])|\(c\)[^a-z0-9\n]*(?:copyright|[0-9]{4}|[<{\[])|©|all rights reserved[^a-z0-9\n]*$)[^\n]*$"
+)
+# A line or text that only places a work under a licence: what stands before the
+# licence's name, and what may follow it.
+_PLACED = (
+    r"^ ?(?:(?:(?:this|the|all|our|it|unless|except)(?: [a-z0-9]+){0,12} (?:is|are) )?(?:dual )?(?:made )?"
+    r"(?:licensed|released|distributed|available|published|provided|shared) (?:under|on) (?:the )?(?:terms (?:and conditions )?of )?"
+    r"(?:the |an? )?|spdx license identifier |license )([a-z0-9][^\n]{0,120}?)"
+    r"(?: the license| (?:for details |please )?see [^\n]{0,80})? ?$"
+)
+# Phrases that may go across lines.  Where texts name a holder in their wording,
+# any name counts as the same.
+_NAMED = [
+    ("copyright owner", "copyright holder"), ("per cent", "percent"),
+    (r"neither the names? of .{1,120}? may be used", "neither the name of the holder may be used"),
+    (r"this software is provided by .{1,120}? as is and any", "this software is provided by the holder as is and any"),
+    (r"the software is provided as is and .{1,120}? disclaims? all", "the software is provided as is and the holder disclaims all"),
+    (r"in no event shall .{1,120}? be liable for any", "in no event shall the holder be liable for any"),
 ]
-# A line that only says who holds the copyright.
-_HOLDER = r"(?m)^[^a-z\n]{0,9}(?:copyright|\(c\)|©)[^\n]*$"
 # Everything but letters, digits and line ends; beyond ASCII, the usual marks.
 _PUNCTUATION = "\t\v\f\r!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\xa0«»‘’“”–—…"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The licence texts that the package knows: ``license_id`` and ``text``."""
-    return spark.createDataFrame(KNOWN, "license_id string, text string")
+    return spark.createDataFrame(known(), "license_id string, text string")
 
 
 def canonical(text: Column) -> Column:
@@ -41,7 +67,14 @@ def _single_spaced(text: Column) -> Column:
 
 
 def _digest(canonical_text: Column) -> Column:
-    return F.sha2(F.trim(_single_spaced(F.translate(canonical_text, "\n", " "))), 256)
+    text = F.trim(_single_spaced(F.translate(canonical_text, "\n", " ")))
+    for wording, form in _NAMED:
+        text = F.regexp_replace(text, wording, form)
+    return _line_digest(text)
+
+
+def _line_digest(line: Column) -> Column:
+    return F.sha2(F.trim(F.regexp_replace(line, _PLACED, "under $1")), 256)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,7 +82,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     Texts are compared as a whole: the digest of a document's canonical form,
     and of that of each of its lines, is joined with the digests of ``known``
-    (``license_id``, ``text``).
+    (``license_id``, ``text``).  Any holder's name counts as the same, and so
+    does any usual way to say that a work is under a licence.  A notice whose
+    licence is named across two lines is not found.
 
     Takes ``doc_id`` and ``text``.  Returns one row per document: ``doc_id``,
     ``text_digest``, ``license_id`` (of the entire text, the first by name if
@@ -65,7 +100,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         lambda form: F.struct(_digest(form).alias("text_digest"), F.split(form, "\n").alias("lines")),
     )
     whole = docs.select("doc_id", F.inline(units)).select("doc_id", "text_digest", F.explode("lines").alias("line"))
-    line = F.sha2(F.trim("line"), 256).alias("digest")
+    line = _line_digest(F.col("line")).alias("digest")
     lines = whole.select("doc_id", "text_digest", line).join(digests, "digest", "left")
     return (
         lines.groupBy("doc_id", "text_digest").agg(F.array_sort(F.collect_set("license_id")).alias("notices"))
