@@ -15,13 +15,18 @@ from .words import BLANKS, mix, slices, words_of
 # The order of all n-grams by hash is cut into this many equal ranges.
 FRAGMENT_BITS = 3
 FRAGMENTS = 1 << FRAGMENT_BITS
+# Links within a group are counted between blocks of about so many sets, with
+# about so many n-grams, that many of which are looked at together.
+BLOCK_SETS = 512
+BLOCK_GRAMS = 1 << 20
+_COLUMNS = 4096
 _SKETCH = (
     "doc_id long, n_shingles long, set_hash long, commonness double, "
     "fragments array<array<long>>, prefix array<struct<gram: long, place: long>>"
 )
 
 
-def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """Link documents whose sets of ``size``-word n-grams have a Jaccard index
     of at least ``percent`` hundredths, and return each document's group.
 
@@ -30,9 +35,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     null) has none, and links with nothing.  Takes columns ``doc_id`` and
     ``text``.  Returns one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (smallest id reachable by links), ``representative``
-    (smallest id with the same set) and ``n_links`` (other sets found linked
-    with this one; the links given are enough to connect each group, not all
-    pairs within it).  Rows that share an id count as one document; a row
+    (smallest id with the same set) and, unless ``count_links`` is off,
+    ``n_links`` (how many other sets are similar enough to this one).  Rows that share an id count as one document; a row
     without an id links with nothing and has a null component.
 
     How: the n-gram order is cut into fragments.  N-grams found in one
@@ -41,7 +45,9 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     rare n-gram admit have their overlap counted fragment by fragment, and
     the counts summed.  First each bucket of a rare n-gram is compared with
     its most typical member alone, which joins large groups of near copies
-    without listing their pairs; then only pairs across groups remain.
+    without listing their pairs; then only pairs across groups remain.  As
+    similar sets are always in one group, links are then counted within each
+    group, block against block, and only the counts are returned.
     """
     store = RunStore(docs.sparkSession, "jaccard-join")
     store.write(_sketches(docs, size, percent), "sketches")
@@ -85,20 +91,63 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     links = to_centres.unionByName(store.read("links-across", "a long, b long"))
     groups = connected_components(links, store, "all")
 
-    degree = (
-        links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    )
-    placed = sets.join(groups, "id", "left").join(degree, "id", "left").select(
-        *same, F.coalesce("component", "id").alias("component_id"),
-        F.col("id").alias("representative"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    placed = sets.join(groups, "id", "left").select(
+        *same, F.coalesce("component", "id").alias("component_id"), F.col("id").alias("representative")
     )
     own = F.col("doc_id")
-    return sketches.select("doc_id", *same).join(placed, [*same], "left").select(
+    columns = [
         "doc_id", "n_shingles",
         F.when(own.isNotNull(), F.coalesce("component_id", own)).alias("component_id"),
         F.when(own.isNotNull(), F.coalesce("representative", own)).alias("representative"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    ]
+    if count_links:
+        counts = _link_counts(groups, fragments, percent).withColumnRenamed("id", "representative")
+        placed = placed.join(counts, "representative", "left")
+        columns.append(F.when(own.isNotNull(), F.col("n_links")).alias("n_links"))
+    found = sketches.select("doc_id", *same).join(placed, [*same], "left").select(*columns)
+    return found.fillna(0, ["n_links"]) if count_links else found
+
+
+def _link_counts(groups: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """How many others each set of a group is similar enough to: ``id``, ``n_links``."""
+    members = fragments.select("id", "n").join(groups, "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_GRAMS)).alias("blocks")
+    dealt = members.join(members.groupBy("component").agg(blocks), "component").select(
+        "id", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "blocks"
+    )
+    paired = dealt.join(fragments, "id").select(
+        "component", "id", "n", "block", F.flatten("fragments").alias("grams"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
     )
+    key = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+
+    def count(table: pa.Table) -> pa.Table:
+        block, n = table["block"].to_numpy(), table["n"].to_numpy()
+        x, y = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        lone = table["low"][0] != table["high"][0] and block.min() == block.max()
+        grams = table["grams"].combine_chunks()
+        row = np.repeat(np.arange(len(n)), grams.value_lengths().to_numpy())
+        _, gram, times = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # N-grams of a single set are in no overlap.
+        number = np.cumsum(times > 1) - 1
+        row, gram = row[times[gram] > 1], number[gram[times[gram] > 1]]
+        order = np.argsort(gram, kind="stable")
+        row, gram = row[order], gram[order]
+        overlap = np.zeros((len(x), len(y)), np.int64)
+        for begin in range(0, 0 if lone or not len(gram) else int(gram[-1]) + 1, _COLUMNS):
+            a, b = np.searchsorted(gram, [begin, begin + _COLUMNS])
+            has = np.zeros((len(n), _COLUMNS), np.float32)
+            has[row[a:b], gram[a:b] - begin] = 1
+            overlap += (has[x] @ has[y].T).astype(np.int64)
+        linked = ((100 + percent) * overlap >= percent * (n[x][:, None] + n[y])) & (x[:, None] != y)
+        links = np.zeros(len(n), np.int64)
+        links[x] = linked.sum(axis=1)
+        if block.min() != block.max():
+            links[y] = linked.sum(axis=0)
+        return pa.table({"id": table["id"], "n_links": pa.array(links)})
+
+    counted = paired.select("component", *key, "block", "id", "n", "grams").groupBy("component", "low", "high")
+    return counted.applyInArrow(count, "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:

@@ -33,7 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word n-grams overlap by 80 % or more."""
-    return _only(docs, jaccard_join.join_similar(docs, size=5, percent=80).where("doc_id = component_id"))
+    groups = jaccard_join.join_similar(docs, size=5, percent=80, count_links=False)
+    return _only(docs, groups.where("doc_id = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

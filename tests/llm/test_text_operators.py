@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from bridgewatch.llm import jaccard_join
 from bridgewatch.llm.decontamination import find_benchmark_items
 from bridgewatch.llm.exact_dedup import exact_duplicates
 from bridgewatch.llm.jaccard_join import join_similar
@@ -50,13 +51,26 @@ def test_similar_documents_are_linked_as_by_comparing_all_sets(docs):
         for doc in same if sets[same[0]] else []:
             lowest[root(doc)] = root(same[0])
     kept = [(s, d[0]) for s, d in distinct.items() if s]
+    links = Counter()
     for i, (a, x) in enumerate(kept):
         for b, y in kept[i + 1 :]:
             if 100 * min(len(a), len(b)) >= 85 * max(len(a), len(b)) and 100 * len(a & b) >= 85 * len(a | b):
+                links.update([a, b])
                 low, high = sorted((root(x), root(y)))
                 lowest[high] = low
-    want = sorted(((d, len(s), root(d)) for d, s in sets.items()), key=repr)
-    assert rows(join_similar(docs, size=4, percent=85), "doc_id", "n_shingles", "component_id") == want
+    want = sorted(((d, len(s), root(d), links[s]) for d, s in sets.items()), key=repr)
+    assert rows(join_similar(docs, size=4, percent=85), "doc_id", "n_shingles", "component_id", "n_links") == want
+
+
+def test_every_link_of_a_group_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    words = [f"w{i}" for i in range(100)]
+    # Fifteen texts that are all similar to each other, and two more.
+    texts = [" ".join(words + [f"end{i}"]) for i in range(15)] + [" ".join(words[::-1] + [f"end{i}"]) for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert rows(join_similar(docs), "doc_id", "n_links") == sorted([(i, 14 if i < 15 else 1) for i in range(17)], key=repr)
+
+
 
 
 def test_repeated_windows_are_removed_as_by_counting_tuples(docs):
