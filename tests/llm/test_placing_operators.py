@@ -92,6 +92,12 @@ def test_every_capacity_holds():
     assert all(c <= 5_000 or pieces[s] == 1 for s, c in cost.items())
 
 
+@pytest.mark.parametrize("max_pieces, max_attention, sequences", [(100, 10_000, 5), (1, 10_000, 10), (100, 4_999, 10), (2, 5_000, 5)])
+def test_each_capacity_can_bind_alone(max_pieces, max_attention, sequences):
+    places = fill_sequences({50: 10}, 100, max_pieces, max_attention, (1.0, 1e-6, 1e-6))
+    assert len({s for _, _, repeats, first, _ in places.tolist() for s in range(first, first + repeats)}) == sequences
+
+
 def test_archives_give_back_every_page(spark, odd_dir):
     pages = spark.read.parquet(os.path.join(odd_dir, "pages.parquet")).select("page_id", "url", "html").dropDuplicates(["page_id"])
     # Made-up payloads that hold whole records, half records and bare version lines.
