@@ -12,6 +12,7 @@ from . import (
     decontamination,
     exact_dedup,
     jaccard_join,
+    lexical_search,
     licences,
     packing,
     personal_data,
@@ -100,3 +101,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, data_dir, "pages"), store.path("archives"), store)
     records = warc.read_archives(spark, store.path("archives"), store, keep_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
