@@ -16,6 +16,7 @@ from . import (
     licences,
     packing,
     personal_data,
+    secret_scan,
     sharding,
     substring_dedup,
     toxicity,
@@ -103,6 +104,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def documents_with_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Keys, tokens and passwords in every document.  Give a lasting
+    ``ledger`` folder to scan only what is new since the last run."""
+    ledger = ledger or RunStore(spark, "secret-ledger").path("ledger")
+    found = secret_scan.scan(_table(spark, data_dir, "documents"), ledger)
+
+    def written(findings):
+        return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
+
+    def of_kinds(*kinds):
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+    base = F.sha2(written(of_kinds(*secret_scan.BASE_KINDS)), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), written("findings").alias("spans"))
+
+
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 documents that match each benchmark item best."""
     return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
