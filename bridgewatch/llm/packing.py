@@ -185,6 +185,11 @@ class WordTokens:
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after the other, and each text's first."""
         words = words_of(data, offsets, BLANKS, True, MARKS)
+        # Special tokens are written with <| and count in lower case only, so
+        # a word that may hold one keeps its letters as they are.
+        special = np.flatnonzero((data[:-1] == 60) & (data[1:] == 124))
+        for w in np.unique(np.searchsorted(words.starts, special, "right") - 1):
+            words.data[words.starts[w] : words.ends[w]] = data[words.starts[w] : words.ends[w]]
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self._known) + len(hashes) > REMEMBERED_WORDS:
             self._forget()

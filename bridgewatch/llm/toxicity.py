@@ -83,12 +83,7 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = [np.zeros((0, len(model.thresholds)))]
-            for _, data, offsets in slices(batch["text"]):
-                text, found = _present(words_of(data, offsets, NOT_ALPHANUMERIC, True), model.features)
-                total = np.bincount(text, weights=model.weights[found], minlength=len(offsets) - 1)
-                above.append(_sigmoid(total[:, None] - model.thresholds))
-            p = np.concatenate(above)
+            p = _exceeded(batch["text"], model)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "severity": pa.array(p.sum(axis=1)),
                 "p_toxic": pa.array(p[:, 0]), "toxic": pa.array(p[:, 0] >= 0.5),
@@ -97,6 +92,27 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return in_small_batches(docs.select("doc_id", "text")).mapInArrow(score, "doc_id long, severity double, p_toxic double, toxic boolean")
 
 
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """``docs``, with all columns, without the rows that are more likely toxic
+    than not.  Each row is judged by its own ``text``, whatever its id."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_exceeded(batch["text"], model)[:, 0] < 0.5))
+
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)
+
+
+def _exceeded(texts: pa.Array, model: SeverityModel) -> np.ndarray:
+    """Probability that each text's grade is above each threshold."""
+    above = [np.zeros((0, len(model.thresholds)))]
+    for _, data, offsets in slices(texts):
+        text, found = _present(words_of(data, offsets, NOT_ALPHANUMERIC, True), model.features)
+        total = np.bincount(text, weights=model.weights[found], minlength=len(offsets) - 1)
+        above.append(_sigmoid(total[:, None] - model.thresholds))
+    return np.concatenate(above)
+
+
 def _word_features(words: Words) -> np.ndarray:
     """Hash of each word, followed by the hash of its first bytes."""
     stems = Words(words.data, words.offsets, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES), words.first)
