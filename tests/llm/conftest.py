@@ -19,7 +19,7 @@ def odd_docs(spark):
     texts = [
         None, "", " \n\t ", "one", "One two THREE", "one two three", LONG, LONG + " end", base, base.replace(" ", "\n\n"),
         base + "tail", "x " * 200, "é ü ñ   漢字", "a b c d", "a b c d e", "A  B\tC d",
-        "it's O'Neil's 'll a'b <|endoftext|> x<|endoftext|>y İstanbul ΣΑΣ € €. .€a ½ x² ª 9th a1b2 漢字。 don''t á.b K Å",
+        "it's O'Neil's 'll a'b <|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> Ab<|EndOfText|>Cd <|startoftext|> <|STARTOFTEXT|> İstanbul ΣΑΣ € €. .€a ½ x² ª 9th a1b2 漢字。 don''t á.b K Å",
         " ".join(f"left{i}" for i in range(20)) + " " + base, " ".join(f"right{i}" for i in range(20)) + " " + base,
     ]
     rows = [(i, t, "en", 1, "x", 7) for i, t in enumerate(texts)]
