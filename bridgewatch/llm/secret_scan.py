@@ -72,26 +72,26 @@ def scan(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> Dat
     spark = versions.sparkSession
     store = RunStore(spark, "secret-scan")
     text = F.coalesce("text", F.lit(""))
-    addressed = versions.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))
+    addressed = versions.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"), F.xxhash64("doc_id").alias("copy"))
     store.write(addressed.drop("text"), "paths")
     paths = store.read("paths", addressed.drop("text").schema)
 
-    blobs = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    blobs = paths.groupBy("blob").agg(F.min("copy").alias("copy"))
     keys = F.array(*[F.lit(rule.key) for rule in rules])
     if path_exists(spark, ledger):
         done = _ledger(spark, ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
         blobs = blobs.join(done, "blob", "left").withColumn("rules", F.array_except(keys, F.coalesce("done", F.array().cast("array<string>"))))
     else:
         blobs = blobs.withColumn("rules", keys)
-    unseen = blobs.where(F.size("rules") > 0).select("blob", "doc_id", "rules")
+    unseen = blobs.where(F.size("rules") > 0).select("blob", "copy", "rules")
     store.write(unseen, "unseen")
     unseen = store.read("unseen", unseen.schema)
 
-    # One row stands for each blob.  The id is part of the join key, so the
-    # copies of a common text are spread over all tasks.
+    # One copy stands for each blob.  Its number is part of the join key, so
+    # the copies of a common text are spread over all tasks.
     texts = (
-        addressed.alias("a").join(unseen.alias("u"), F.col("a.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.col("a.blob") == F.col("u.blob")))
-        .groupBy("u.doc_id", "u.blob").agg(F.first("u.rules").alias("rules"), F.first("a.text").alias("text"))
+        addressed.drop("doc_id").join(unseen, ["blob", "copy"])
+        .groupBy("blob", "copy").agg(F.first("rules").alias("rules"), F.first("text").alias("text"))
     )
     findings = _matches(texts, rules).groupBy("blob").agg(F.collect_list(F.struct("start", "rule", "end")).alias("findings"))
     store.write(findings, "found")
