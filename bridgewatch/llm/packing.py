@@ -9,11 +9,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import RunStore
-from .ranks import with_rank
 from .words import BLANKS, in_small_batches, slices, words_of
 
 WINDOW = 4096
@@ -23,7 +23,7 @@ REMEMBERED_WORDS = 500_000
 # Marks at which the tokenizer parts words anyway.  Those that special tokens
 # are written with are left out, so that they stay whole.
 MARKS = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, task int, nth long"
 
 
 def pack_documents(
@@ -52,14 +52,21 @@ def pack_documents(
 
     Pieces of one length are alike, so the fit is computed on the table of
     lengths, at most ``window`` rows at any corpus size, and each piece finds
-    its place by its rank among the pieces of its length.
+    its place by its rank among the pieces of its length.  That rank is the
+    piece's number within the task that cut it, after those of earlier tasks,
+    so the ids need not be sorted.
     """
     store = RunStore(docs.sparkSession, "packing")
     store.write(in_small_batches(docs.select("doc_id", "text")).mapInArrow(_tokenise(tokenizer, window, keep_ids), _PIECES), "pieces")
     pieces = store.read("pieces", _PIECES)
-    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    store.write(pieces.groupBy("length", "task").agg(F.count("*").alias("pieces")), "counts")
+    counts = store.read("counts")
+    # At most ``window`` rows.
+    lengths = {r["length"]: r["pieces"] for r in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     places = fill_sequences(lengths, window, max_pieces or window, max_attention or window * window, weights)
-    ranked = with_rank(pieces, "length", F.struct("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], "rank")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    store.write(counts.select("length", "task", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before")), "ranks")
+    ranked = pieces.join(store.read("ranks"), ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     place = F.pandas_udf(_place(places), "sequence_id long, offset long")
     # Only length and rank go through Python; the ids stay where they are.
     return ranked.withColumn("at", place("length", "rank")).select(
@@ -217,6 +224,7 @@ class WordTokens:
 def _tokenise(tokenizer: bytes, window: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer)
+        task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64).tolist()
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
             for begin, data, offsets in slices(batch["text"]):
@@ -228,8 +236,9 @@ def _tokenise(tokenizer: bytes, window: int, keep_ids: bool):
                         part = own[start : start + window]
                         rows.append((
                             doc_ids[begin + text], piece, start, len(part), zlib.crc32(part.tobytes()),
-                            part if keep_ids else None,
+                            part if keep_ids else None, task, seen[len(part)],
                         ))
+                        seen[len(part)] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECE)], schema=_PIECE)
 
     return cut
@@ -237,5 +246,5 @@ def _tokenise(tokenizer: bytes, window: int, keep_ids: bool):
 
 _PIECE = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-    ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32())),
+    ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32())), ("task", pa.int32()), ("nth", pa.int64()),
 ])
