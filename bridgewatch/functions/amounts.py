@@ -117,6 +117,12 @@ def hex_uint256_text(hex64) -> Column:
     return F.regexp_replace(text, r"^0+(?=.)", "")
 
 
+def negated(amount) -> Column:
+    """The amount with the other sign.  Spark's minus sign rounds decimals to
+    34 digits; its subtraction is exact."""
+    return (F.lit(0).cast(BASE) - _col(amount).cast(BASE)).cast(BASE)
+
+
 def parts(amount) -> tuple[Column, Column]:
     """All digits of a decimal(38,0) amount but the last 18, and the last 18."""
     value, unit = _col(amount).cast(BASE), F.lit(10**18).cast(BASE)
@@ -135,6 +141,14 @@ def from_parts(high: Column, low: Column) -> Column:
     return F.try_add(F.try_multiply(high.cast(BASE), unit), low.cast(BASE)).try_cast(BASE)
 
 
+def below_zero(high: Column, low: Column) -> Column:
+    """Whether the amount with these parts, or sums of them, is negative,
+    also where it does not fit 38 digits."""
+    unit = F.lit(10**18).cast(BASE)
+    rest = F.pmod(low.cast(BASE), unit).cast(BASE)
+    return high + ((low - rest).cast(BASE) / unit).cast(BASE) < 0
+
+
 def exact_sum(amount, window=None) -> Column:
     """Sum of decimal(38,0) amounts, null only if the sum itself does not fit
     or there is nothing to add.  The last 18 digits and the rest are summed apart, so sums

@@ -18,11 +18,12 @@ def origin_route(sender: Column, receiver: Column, bridge: str = BRIDGE) -> Colu
 
 
 def destination_route(sender: Column, receiver: Column, bridge: str = BRIDGE, zero: str = ZERO) -> Column:
-    """mint when the zero address sends, redeem when the bridge receives,
-    else other (burns, which go to the zero address, are other)."""
+    """mint when the zero address sends, redeem when the bridge receives from
+    another account, else other (burns, which go to the zero address, are other)."""
+    b = F.lit(bridge.lower())
     return (
         F.when(sender == F.lit(zero.lower()), "mint")
-        .when(receiver == F.lit(bridge.lower()), "redeem")
+        .when((receiver == b) & (sender != b), "redeem")
         .otherwise("other")
     )
 

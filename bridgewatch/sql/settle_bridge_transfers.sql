@@ -3,7 +3,7 @@ WITH routed AS (
       WHEN chain = 'origin' AND sender = '0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb' THEN 'bridge_back'
       WHEN chain = 'origin' AND receiver = '0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb' THEN 'deposit'
       WHEN chain = 'destination' AND sender = '0x0000000000000000000000000000000000000000' THEN 'mint'
-      WHEN chain = 'destination' AND receiver = '0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb' THEN 'redeem'
+      WHEN chain = 'destination' AND receiver = '0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb' AND sender <> '0xbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbbb' THEN 'redeem'
       ELSE 'other' END AS route
   FROM transfers
 )

@@ -22,7 +22,7 @@ USER, OTHER = addr(7), addr(8)
 TRUTH = [
     (USER, BRIDGE, "deposit", "redeem"),
     (BRIDGE, USER, "bridge_back", "other"),
-    (BRIDGE, BRIDGE, "bridge_back", "redeem"),
+    (BRIDGE, BRIDGE, "bridge_back", "other"),
     (BRIDGE, ZERO, "bridge_back", "other"),
     (ZERO, BRIDGE, "deposit", "mint"),
     (ZERO, USER, "other", "mint"),
