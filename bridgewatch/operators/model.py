@@ -82,13 +82,19 @@ def standardized(d: Detector, cols=None) -> list[Column]:
     ]
 
 
+def _doubles(values: list[float]) -> str:
+    """SQL text of an array of exactly these numbers; one text is far quicker
+    to hand to Spark than thousands of literal columns."""
+    return f"array({', '.join(f'{float(v)!r}D' for v in values)})"
+
+
 def margin(d: Detector, cols=None) -> Column:
     """The decision value as one column expression; null if any feature is
     null."""
     z = standardized(d, cols)
     zs = F.array(*z)
-    marks = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in d.landmarks])
-    alphas = F.array(*[F.lit(float(a)) for a in d.alphas])
+    marks = F.expr(f"array({', '.join(map(_doubles, d.landmarks))})")
+    alphas = F.expr(_doubles(d.alphas))
     neg_gamma = F.lit(-float(d.gamma))
 
     def contribution(a, v):

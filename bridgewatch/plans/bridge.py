@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import BRIDGE, ZERO
+from ..operators import payouts as PO
 from ..operators import reconcile as RC
 from ..operators import routing as RT
 from ..operators import scan as SC
@@ -63,6 +64,17 @@ def missed_mints(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero:
     return RC.missed_mints(clean_transfers(spark, data_dir), bridge, zero)
 
 
+def unbacked_payouts(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Mints and releases that no deposit or redeem backs, such as deposits
+    minted twice by a recovery run."""
+    return PO.unbacked_payouts(clean_transfers(spark, data_dir), bridge, zero)
+
+
+def settlement_latency(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Per day and direction, how long users waited for their tokens."""
+    return PO.settlement_latency(clean_transfers(spark, data_dir), bridge, zero)
+
+
 def stuck_redemptions(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
     """Redeems that stopped part-way, written as the table of payouts owed
     for manual review."""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from ..constants import FEATURES
 from ..operators import datasets as DS
+from ..operators import drift as DR
+from ..operators import features as FT
 from ..operators import metrics as ME
 from ..operators import model as MD
 from ..operators import training as TR
 from ..schemas import LABELLED_WINDOWS, MODEL_TERMS
 from ..sources.store import RunStore
-from .common import tables
+from .common import clean_transfers, tables
 
 # Four hand-written windows, in model feature order, used to smoke-test a
 # freshly fitted detector: one quiet window and three attack shapes.
@@ -37,6 +39,15 @@ def _scored_usable(spark, data_dir):
     return MD.score(MD.usable(_labelled(spark, data_dir)), _stored(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live origin windows against the normal training windows, per feature,
+    to tell when the detector needs retraining."""
+    store = RunStore(spark, "feature_drift")
+    live = FT.window_features(FT.origin(clean_transfers(spark, data_dir)))
+    store.write(live, "live_windows")
+    return DR.feature_drift(store.read("live_windows", live.schema), _labelled(spark, data_dir).where("label = 0"))
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows per label and in total."""
     return DS.class_counts(_labelled(spark, data_dir))

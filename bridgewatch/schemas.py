@@ -146,11 +146,26 @@ ALERTS = T.StructType(
     ]
 )
 
+SETTLED_LOGS = T.StructType(
+    [
+        T.StructField("chain", T.StringType()),
+        T.StructField("address", T.StringType()),
+        T.StructField("transaction_hash", T.StringType()),
+        T.StructField("log_index", T.LongType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("sender", T.StringType()),
+        T.StructField("receiver", T.StringType()),
+        T.StructField("data", T.StringType()),
+    ]
+)
+
 # Named input tables and their schemas.
 TABLES = {
     "pushed_transfers": FEED,
     "polled_transfers": FEED,
     "chain_logs": CHAIN_LOGS,
+    "settled_logs": SETTLED_LOGS,
     "token_calls": TOKEN_CALLS,
     "send_requests": SEND_REQUESTS,
     "alert_feed": ALERT_FEED,

@@ -27,14 +27,16 @@ class LastingTables:
 
     def __init__(self, spark: SparkSession, root: str, log: T.StructType):
         self.spark, self.root, self.log = spark, root.rstrip("/"), log
+        self._runs: list[Row] | None = None
         self._schema = T.StructType([*log, T.StructField("folder", T.StringType())])
 
     def runs(self) -> list[Row]:
         """The recorded runs in order: one small row each."""
-        if not path_exists(self.spark, f"{self.root}/runs"):
-            return []
-        first = self.log.fieldNames()[0]
-        return self.spark.read.schema(self._schema).parquet(f"{self.root}/runs").orderBy(first).collect()
+        if self._runs is None:
+            recorded = path_exists(self.spark, f"{self.root}/runs")
+            rows = self.spark.read.schema(self._schema).parquet(f"{self.root}/runs").collect() if recorded else []
+            self._runs = sorted(rows, key=lambda run: run[0])
+        return self._runs
 
     def report(self) -> DataFrame:
         """What each recorded run reported."""
@@ -64,3 +66,4 @@ class LastingTables:
         file, so it is there or not."""
         row = self.spark.createDataFrame([(*values, folder)], self._schema)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
+        self._runs = None

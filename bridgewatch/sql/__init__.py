@@ -20,6 +20,15 @@ def over_transfers(name: str) -> str:
     return f"WITH transfers AS ({statement('clean_transfers')})\nSELECT * FROM ({statement(name)})"
 
 
+def over_payouts(name: str) -> str:
+    """The named statement with bridge requests and payouts, each with its
+    place among the equal ones of its user, defined in front."""
+    return (
+        f"WITH transfers AS ({statement('clean_transfers')}),\n"
+        f"legs AS ({statement('bridge_legs')})\nSELECT * FROM ({statement(name)})"
+    )
+
+
 def over_alerts(name: str) -> str:
     """The named statement with the accepted feed alerts defined in front."""
     return f"WITH alerts AS ({statement('parse_alerts')})\nSELECT * FROM ({statement(name)})"
@@ -95,6 +104,9 @@ def oracles() -> dict[str, str]:
         "to_token_amounts": over_transfers("to_token_amounts"),
         "missed_mints": over_transfers("missed_mints"),
         "stuck_redemptions": over_transfers("stuck_redemptions"),
+        "unbacked_payouts": over_payouts("unbacked_payouts"),
+        "settlement_latency": over_payouts("settlement_latency"),
+        "feature_drift": over_features("feature_drift"),
         "recovery_candidates": over_transfers("recovery_candidates"),
         "scan_block_range": over_transfers("scan_block_range"),
         "bridge_supply_check": over_transfers("bridge_supply_check"),
