@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import RunStore
-from .words import BLANKS, in_small_batches, slices, words_of
+from .words import BLANKS, SLICE_BYTES, in_small_batches, slices, words_of
 
 WINDOW = 4096
 END_OF_TEXT = 1
@@ -149,6 +150,8 @@ class WordTokens:
     """Token ids of words, remembered by their hash."""
 
     def __init__(self, tokenizer: bytes):
+        # Spark runs a task a core; threads of its own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer.decode())
@@ -158,7 +161,8 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Hashes in order, each with the number of its word; ids by number.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids = np.zeros(1 << 20, np.int32)
         self._starts = np.zeros(REMEMBERED_WORDS + 1, np.int64)
 
@@ -198,23 +202,26 @@ class WordTokens:
         for w in np.unique(np.searchsorted(words.starts, special, "right") - 1):
             words.data[words.starts[w] : words.ends[w]] = data[words.starts[w] : words.ends[w]]
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self._known) + len(hashes) > REMEMBERED_WORDS:
+        if len(self._hashes) + len(hashes) > REMEMBERED_WORDS:
             self._forget()
             self._starts = np.zeros(max(REMEMBERED_WORDS, len(hashes)) + 1, np.int64)
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self._known]
-        if new:
+        place = np.searchsorted(self._hashes, hashes)
+        known = np.append(self._hashes, np.uint64(0))[place] == hashes
+        known &= place < len(self._hashes)
+        new = np.flatnonzero(~known)
+        if len(new):
             whole = words.data.tobytes()
             texts = [whole[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
             ids, counts = self._encode(texts)
-            begin = len(self._known)
+            begin = len(self._hashes)
             ends = self._starts[begin] + np.cumsum(counts)
             if ends[-1] > len(self._ids):
                 self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), int(ends[-1])), np.int32)])
             self._ids[self._starts[begin] : ends[-1]] = ids
             self._starts[begin + 1 : begin + 1 + len(new)] = ends
-            self._known.update(zip((keys[k] for k in new), range(begin, begin + len(new))))
-        number = np.array([self._known[key] for key in keys], np.int64)[word]
+            self._numbers = np.insert(self._numbers, place[new], np.arange(begin, begin + len(new)))
+            self._hashes = np.insert(self._hashes, place[new], hashes[new])
+        number = self._numbers[np.searchsorted(self._hashes, hashes)][word]
         count = self._starts[number + 1] - self._starts[number]
         ends = np.concatenate([[0], np.cumsum(count)])
         take = np.arange(ends[-1]) + np.repeat(self._starts[number] - ends[:-1], count)
@@ -227,7 +234,7 @@ def _tokenise(tokenizer: bytes, window: int, keep_ids: bool):
         task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64).tolist()
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
-            for begin, data, offsets in slices(batch["text"]):
+            for begin, data, offsets in slices(batch["text"], SLICE_BYTES // 2):
                 rows = []
                 ids, edges = tokens.ids(data, offsets)
                 for text, (a, b) in enumerate(zip(edges[:-1], edges[1:])):

@@ -146,7 +146,7 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
 
 
 # Powers kept between calls; a longer text has its own worked out and let go.
-KEPT_POWERS = 1 << 20
+KEPT_POWERS = SLICE_BYTES + 1
 
 
 @lru_cache(maxsize=2)
