@@ -1,4 +1,7 @@
-"""Exact ranks and running sums over keys that may be very hot.
+"""Exact ranks and running sums over keys that may be very hot, by buckets.
+
+These suit orders that have an evenly spread bucket, such as a hash or a
+score.  For rows in time order see ``ordered``.
 
 A window function partitioned by a key puts all of that key's rows into one
 task.  The bridge wallet is party to most transfers and a flood sender can
