@@ -41,10 +41,12 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 24 shards of near equal bytes, equal texts together."""
+    """All documents in 24 shards of near equal bytes, equal texts together.
+    ``cut_group`` marks copies too many for one shard."""
     shards = sharding.shard_by_bytes(_table(spark, data_dir, "documents"), shards=24)
     return shards.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "cut_group",
     )
 
 

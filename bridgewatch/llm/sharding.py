@@ -24,13 +24,16 @@ def shard_by_bytes(docs: DataFrame, shards: int | None = None, capacity: int | N
     found in a balanced tree of remaining room.  Give ``shards`` for that many
     shards of near equal bytes, or ``capacity`` for as few shards as it takes
     of at most that many bytes.  Small groups travel in bundles chosen by
-    hash, so the packing step sees a bounded number of items.  Only a group larger
-    than a whole shard is cut, into parts of a quarter of a shard; a document
-    larger than ``capacity`` has a shard of its own.
+    hash, so the packing step sees a bounded number of items.
+
+    A group larger than a whole shard cannot stay together while bytes stay
+    even.  It is cut into parts of one shard each, so it takes as few shards as
+    can hold it, and its rows say so in ``cut_group``.  A document larger than
+    ``capacity`` has a shard of its own.
 
     Takes columns ``doc_id`` and ``text``.  Returns one row per input row:
     ``doc_id``, ``size`` (bytes of text plus 8), ``text_crc32``, ``shard``,
-    and ``slot`` (place in the shard, gapless from 0).  A null text has no
+    ``slot`` (place in the shard, gapless from 0) and ``cut_group``.  A null text has no
     bytes; null ids and repeated rows are rows like others.
     """
     store = RunStore(docs.sparkSession, "shards")
@@ -50,14 +53,14 @@ def shard_by_bytes(docs: DataFrame, shards: int | None = None, capacity: int | N
 
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.first("size").alias("each"))
     # Rows of equal texts have equal sizes, so a cut group's parts are counted in rows.
-    in_part = F.when(F.col("bytes") > room, F.greatest(F.lit(1), F.floor(room / (4 * F.col("each")))))
+    in_part = F.when(F.col("bytes") > room, F.greatest(F.lit(1), F.floor(room / F.col("each"))))
     store.write(groups.where(F.col("bytes") * PARTS_OF_SHARD >= room).select("group", in_part.alias("in_part")), "large-groups")
     # At most PARTS_OF_SHARD rows for each shard.
     large = F.broadcast(store.read("large-groups", "group long, in_part long").withColumn("large", F.lit(True)))
     known = rows.join(large, "group", "left")
     item = F.when(F.col("large"), F.col("group")).otherwise(F.pmod("group", F.lit(bundles))).alias("item")
     cut = with_rank(known.where("in_part IS NOT NULL"), "group", F.col("doc_id"), ["doc_id"], "rank")
-    columns = "doc_id", "size", "text_crc32", item
+    columns = "doc_id", "size", "text_crc32", item, F.col("in_part").isNotNull().alias("cut_group")
     placed = known.where("in_part IS NULL").select(*columns, F.lit(0).cast("long").alias("part")).unionByName(
         cut.select(*columns, F.expr("rank div in_part").alias("part"))
     )
@@ -68,7 +71,7 @@ def shard_by_bytes(docs: DataFrame, shards: int | None = None, capacity: int | N
     )
     return with_rank(
         placed.join(F.broadcast(where), ["item", "part"]), "shard", F.col("doc_id"), ["doc_id", "text_crc32"], "slot"
-    ).select("doc_id", "size", "text_crc32", "shard", "slot")
+    ).select("doc_id", "size", "text_crc32", "shard", "slot", "cut_group")
 
 
 def best_fit_decreasing(items: list[tuple], room: int, shards: int | None = None) -> list[tuple[tuple, int]]:

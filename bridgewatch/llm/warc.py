@@ -20,8 +20,9 @@ REVISIT_BYTES = 1000
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CANDIDATES = (
     "file string, block long, at long, next long, page_id long, url string, record_type string, "
-    "refers_to long, payload_digest string, payload_bytes long, payload string"
+    "refers_to long, payload_digest string, payload_bytes long, payload string, complete boolean, head long, piece binary"
 )
+_WHOLE = "file string, at long, payload_digest string, payload string"
 _FIELD = re.compile(rb"(?m)^([A-Za-z-]+):[ \t]*(.*?)\r?$")
 
 
@@ -77,6 +78,9 @@ def read_archives(spark: SparkSession, path: str, store: RunStore, keep_payload:
     every occurrence is only a candidate.  Tasks emit each candidate with the
     offset that its length gives for the next record; only candidates on the
     chain of such offsets that begins at the start of the file are records.
+    A payload that holds version lines itself is put together afterwards, and
+    only for records, so a page full of false headers takes no more memory than
+    other pages of its size.  A last record that the file cuts short is left out.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_bytes`` and ``payload_digest`` (SHA-1, lower-case hex; those of
@@ -88,7 +92,13 @@ def read_archives(spark: SparkSession, path: str, store: RunStore, keep_payload:
         F.col("_metadata.file_block_start").alias("block"),
     )
     store.write(in_small_batches(fragments).mapInArrow(_candidates(keep_payload), _CANDIDATES), "candidates")
-    records = _on_chain(store.read("candidates", _CANDIDATES), store)
+    candidates = store.read("candidates", _CANDIDATES)
+    store.write(_on_chain(candidates.where("next IS NOT NULL"), store).drop("piece"), "chain")
+    chain = store.read("chain", _CANDIDATES).drop("piece")
+    whole = _put_together(chain, candidates, keep_payload)
+    records = chain.where("complete").drop("complete", "head").unionByName(
+        chain.where("NOT complete").drop("complete", "head", "payload_digest", "payload").join(whole, ["file", "at"])
+    )
     # Written, so that adaptive execution can split a page that many revisit.
     store.write(
         records.where("record_type != 'revisit'").groupBy(F.col("page_id").alias("refers_to"))
@@ -143,37 +153,66 @@ def _on_chain(candidates: DataFrame, store: RunStore) -> DataFrame:
     return candidates.join(good, ["file", "at"], "left_semi")
 
 
-def _candidates(keep_payload: bool):
-    names = [field.split()[0] for field in _CANDIDATES.split(", ")]
+def _put_together(chain: DataFrame, candidates: DataFrame, keep_payload: bool) -> DataFrame:
+    """Digest and payload of the records whose payload holds version lines.
+
+    Each piece of a file belongs to the last record that begins at or before it.
+    """
+    record = F.struct("at", "next", "head", "payload_bytes", "complete")
+    pieces = candidates.where("piece IS NOT NULL")
+    before = Window.partitionBy("file").orderBy("at")
+    owned = (
+        pieces.select("file", "at").join(chain.select("file", "at", record.alias("record")), ["file", "at"], "left")
+        .withColumn("record", F.last("record", ignorenulls=True).over(before))
+        .where("NOT record.complete AND at < record.next")
+    )
+
+    def join(table: pa.Table) -> pa.Table:
+        record = table["record"][0].as_py()
+        start, size = record["head"], record["payload_bytes"]
+        payload = b"".join(table.sort_by("at")["piece"].to_pylist())[start : start + size]
+        digest, text = _content(payload, keep_payload)
+        whole = {"file": table["file"][0].as_py(), "at": record["at"], "payload_digest": digest, "payload": text}
+        return pa.Table.from_pylist([whole] if len(payload) == size else [], schema=_WHOLE_SCHEMA)
 
-    def finished(record: dict) -> dict:
-        payload = bytes(record.pop("body")[: record["payload_bytes"]])
-        if record["record_type"] != "revisit":
-            record["payload_digest"] = hashlib.sha1(payload).hexdigest()
-            record["payload"] = payload.decode(errors="replace") if keep_payload else None
-        return record
+    return pieces.select("file", "at", "piece").join(owned, ["file", "at"]).groupBy("file", F.col("record.at").alias("of")).applyInArrow(join, _WHOLE)
 
+
+def _content(payload: bytes, keep_payload: bool) -> tuple[str, str | None]:
+    return hashlib.sha1(payload).hexdigest(), payload.decode(errors="replace") if keep_payload else None
+
+
+def _candidates(keep_payload: bool):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each piece of text follows a version line, apart from a file's first."""
-        source, at, waiting = None, 0, []
+        """Each piece of text follows a version line, apart from a file's first.
+
+        A piece is kept as it is where a candidate's payload runs on into it.
+        """
+        source, at, open_until = None, 0, 0
         for batch in batches:
             out = []
             for value, file, block in zip(*(batch[name].to_pylist() for name in ("value", "file", "block"))):
                 if (file, block) != source:
-                    source, at, waiting = (file, block), 0, []
+                    source, at, open_until = (file, block), 0, 0
                 start = at - len(VERSION)
                 at += len(value) + len(VERSION)
-                for record in waiting:
-                    record["body"] += VERSION + value
-                record = _parsed(value) if start >= 0 else None
-                if record:
-                    head = len(value) - len(record["body"])
-                    record |= {"file": file, "block": block, "at": start}
-                    record["next"] = start + len(VERSION) + head + record["payload_bytes"] + len(END)
-                    waiting.append(record)
-                out += [finished(r) for r in waiting if len(r["body"]) >= r["payload_bytes"]]
-                waiting = [r for r in waiting if "body" in r]
-            columns = {name: [r.get(name) for r in out] for name in names}
+                if start < 0:
+                    continue
+                row = _parsed(value) or {}
+                if row:
+                    body = row.pop("body")
+                    row["head"] = len(VERSION) + len(value) - len(body)
+                    row["next"] = start + row["head"] + row["payload_bytes"] + len(END)
+                    row["complete"] = len(body) >= row["payload_bytes"]
+                    if not row["complete"]:
+                        open_until = max(open_until, row["next"])
+                    elif row["record_type"] != "revisit":
+                        row["payload_digest"], row["payload"] = _content(body[: row["payload_bytes"]], keep_payload)
+                if start < open_until:
+                    row["piece"] = VERSION + value
+                if row:
+                    out.append(row | {"file": file, "block": block, "at": start})
+            columns = {name: [r.get(name) for r in out] for name in _SCHEMA.names}
             yield pa.RecordBatch.from_pydict(columns, schema=_SCHEMA)
 
     return parse
@@ -193,7 +232,7 @@ def _parsed(value: bytes) -> dict | None:
         "refers_to": _page(fields.get(b"warc-refers-to")),
         "payload_digest": fields.get(b"warc-payload-digest", b"").decode(errors="replace").removeprefix("sha1:"),
         "payload_bytes": int(length),
-        "body": bytearray(body),
+        "body": body,
     }
 
 
@@ -205,5 +244,7 @@ def _page(value: bytes | None) -> int | None:
 _SCHEMA = pa.schema([
     ("file", pa.string()), ("block", pa.int64()), ("at", pa.int64()), ("next", pa.int64()), ("page_id", pa.int64()),
     ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()),
-    ("payload_bytes", pa.int64()), ("payload", pa.string()),
+    ("payload_bytes", pa.int64()), ("payload", pa.string()), ("complete", pa.bool_()), ("head", pa.int64()),
+    ("piece", pa.binary()),
 ])
+_WHOLE_SCHEMA = pa.schema([_SCHEMA.field(name) for name in ("file", "at", "payload_digest", "payload")])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,19 @@ def test_capacity_bounds_every_shard(docs):
     assert all(r["bytes"] <= 600_000 for r in got)
 
 
+def test_a_group_larger_than_a_shard_takes_the_fewest_shards(spark):
+    rows = [(i, "copied text " * 10) for i in range(300)] + [(1000 + i, f"text {i} " * 13) for i in range(300)]
+    got = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
+    assert {r["doc_id"] for r in got if r["cut_group"]} == set(range(300))
+    loads = defaultdict(int)
+    for r in got:
+        loads[r["shard"]] += r["size"]
+    room = sum(loads.values()) / 10
+    copies = sum(r["size"] for r in got if r["cut_group"])
+    assert len({r["shard"] for r in got if r["cut_group"]}) <= copies // room + 2
+    assert max(loads.values()) - min(loads.values()) < 0.1 * room
+
+
 def test_packed_ids_are_those_of_whole_texts(docs):
     from tokenizers import Tokenizer
 
@@ -106,7 +121,7 @@ def test_archives_give_back_every_page(spark, odd_dir):
     odd = [
         (10_001, None, inner * 3), (10_002, "u\nv", "WARC/1.1\r\n"), (10_003, "u", inner[:-20]), (10_004, "u", None),
         (10_005, "u", big), (10_006, "u", big), (10_007, None, big), (10_008, "u", ""), (10_009, "u", inner.replace(": 3", ": 99999")),
-        (10_010, "u", "\r\n\r\n" + inner), (10_011, "u", "short"), (10_012, "u", "short"),
+        (10_013, "u", (inner.replace(": 3", ": 999999") + inner) * 300), (10_010, "u", "\r\n\r\n" + inner), (10_011, "u", "short"), (10_012, "u", "short"),
     ]
     pages = pages.unionByName(spark.createDataFrame(odd, "page_id long, url string, html string"))
     html = {r["page_id"]: (r["html"] or "") for r in pages.collect()}
@@ -125,6 +140,21 @@ def test_archives_give_back_every_page(spark, odd_dir):
         assert r["payload"] == (None if revisit else text)
 
 
+def test_false_headers_take_no_more_memory_than_their_page():
+    # A made-up page of headers that all claim the rest of the file.
+    header = "WARC-Type: response\r\nContent-Length: 900000000\r\n\r\n" + "x" * 100
+    pieces = [""] + ["WARC-Type: response\r\nContent-Length: 1700000\r\n\r\n"] + [header] * 10_000
+    batches = [
+        pa.record_batch({"value": [v.encode() for v in pieces[i : i + 500]], "file": ["f"] * len(pieces[i : i + 500]), "block": [0] * len(pieces[i : i + 500])})
+        for i in range(0, len(pieces), 500)
+    ]
+    tracemalloc.start()
+    found = sum(len(out) for out in warc._candidates(True)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 10_001 and peak < 3 * sum(map(len, pieces))
+
+
 def test_no_pages(spark):
     store = RunStore(spark, "warc-test")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), store.path("archives"), store)
