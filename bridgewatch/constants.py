@@ -9,6 +9,9 @@ BRIDGE = "0x" + "b" * 40
 # The zero address: mints come from it, burns go to it.
 ZERO = "0x" + "0" * 40
 
+# Contract of the bridge's own token on each chain.
+BRIDGE_TOKENS = {"origin": "0x" + "1f0e" * 10, "destination": "0x" + "2d7c" * 10}
+
 # Event signature hashes (topic 0) of the two token events we decode.
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 APPROVAL_TOPIC = "0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925"

@@ -7,10 +7,11 @@ release, whichever came first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import BRIDGE, ZERO
+from ..functions.amounts import from_parts, parts
 from .features import epoch_ms
 from .ordered import ordered_rank, ordered_sums
 
@@ -88,3 +89,45 @@ def settlement_latency(transfers: DataFrame, bridge: str = BRIDGE, zero: str = Z
         *group, "requests", "settled", "within_60s", (F.col("median") / 1000).alias("median_wait"),
         (F.col("p95") / 1000).alias("p95_wait"), (F.col("longest") / 1000).alias("max_wait"),
     )
+
+
+def bridge_usage(transfers: DataFrame, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Per day and direction: requests, tokens asked for, users, and those
+    users who asked for nothing on any earlier day.
+
+    Requests are first counted per user and day, so a busy user is a few rows."""
+    high, low = parts("amount")
+    daily = (
+        bridge_legs(transfers, bridge, zero).where("request")
+        .groupBy("account", F.to_date("ts").alias("day"), "direction")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(high).alias("high"), F.sum(low).alias("low"))
+        .withColumn("new", F.col("day") == F.min("day").over(Window.partitionBy("account")))
+    )
+    return daily.groupBy("day", "direction").agg(
+        F.sum("n").alias("requests"), from_parts(F.sum("high"), F.sum("low")).alias("amount"),
+        F.count(F.lit(1)).alias("users"), F.count_if("new").alias("new_users"),
+    )
+
+
+def reorg_losses(transfers: DataFrame, settled_logs: DataFrame, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Deposits and redeems that a chain reorganisation erased, with the payout
+    that each had already backed, unless that is erased too.
+
+    An event is erased if its chain has settled at least up to its block
+    without a log of it.
+    """
+    event = ["chain", "transaction_hash", "log_index"]
+    logs = settled_logs.select("chain", F.lower("transaction_hash").alias("transaction_hash"), "log_index")
+    # One row a chain.
+    heads = settled_logs.groupBy("chain").agg(F.max("block_number").alias("head"))
+    seen = transfers.withColumn("transaction_hash", F.lower("transaction_hash"))
+    erased = (
+        seen.join(F.broadcast(heads), "chain").where("block_number <= head").select(*event)
+        .join(logs, event, "left_anti")
+    )
+    requests, payouts = requests_and_payouts(seen, bridge, zero)
+    lost = requests.join(erased, event, "left_semi")
+    kept = payouts.join(erased, event, "left_anti").select(
+        *PAIR, F.col("transaction_hash").alias("payout_hash"), F.col("log_index").alias("payout_log_index"), F.col("ts").alias("payout_ts")
+    )
+    return lost.join(kept, PAIR, "left").select(*event, "ts", "kind", "account", "amount", "payout_hash", "payout_log_index", "payout_ts")

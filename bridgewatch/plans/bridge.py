@@ -75,6 +75,19 @@ def settlement_latency(spark: SparkSession, data_dir: str, bridge: str = BRIDGE,
     return PO.settlement_latency(clean_transfers(spark, data_dir), bridge, zero)
 
 
+def bridge_usage(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """The operator's daily figures: requests, tokens, users and newcomers
+    per direction."""
+    return PO.bridge_usage(clean_transfers(spark, data_dir), bridge, zero)
+
+
+def reorg_losses(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
+    """Deposits and redeems erased by a chain reorganisation, and the payouts
+    already made for them."""
+    t = materialized_transfers(spark, data_dir, RunStore(spark, "reorg_losses"))
+    return PO.reorg_losses(t, tables(spark, data_dir).settled_logs, bridge, zero)
+
+
 def stuck_redemptions(spark: SparkSession, data_dir: str, bridge: str = BRIDGE, zero: str = ZERO) -> DataFrame:
     """Redeems that stopped part-way, written as the table of payouts owed
     for manual review."""

@@ -86,3 +86,10 @@ def reconcile_logs_with_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer logs and feed events that do not match each other."""
     t = tables(spark, data_dir)
     return LOGS.reconcile_logs_with_feeds(LOGS.decode_logs(t.chain_logs), clean_transfers(spark, data_dir))
+
+
+def reconcile_settled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered transfer against the settled logs of the bridge's
+    tokens, over all 256-bit amounts."""
+    t = tables(spark, data_dir)
+    return LOGS.reconcile_settled_logs(t.settled_logs, t.pushed_transfers, t.polled_transfers)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..constants import APPROVAL_TOPIC, TRANSFER_TOPIC
+from ..constants import APPROVAL_TOPIC, BRIDGE_TOKENS, TRANSFER_TOPIC
 from ..functions.amounts import hex_uint256_text
 
 _WORD = r"^0x[0-9a-fA-F]{64}\z"
+_LARGEST_AMOUNT = str(2**256 - 1)
 
 
 def _classified(logs: DataFrame) -> DataFrame:
@@ -90,3 +93,54 @@ def reconcile_logs_with_feeds(decoded: DataFrame, transfers: DataFrame) -> DataF
         .when(differs, "mismatch")
     )
     return j.select(*key, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def bridge_token_logs(tokens: Mapping[str, str] = BRIDGE_TOKENS) -> Column:
+    """Whether a settled log moves the bridge's own token and states an amount."""
+    ours = F.lit(False)
+    for chain, address in tokens.items():
+        ours = ours | ((F.col("chain") == chain) & (F.lower("address") == address.lower()))
+    return ours & F.col("data").rlike(_WORD)
+
+
+def reconcile_settled_logs(
+    settled: DataFrame, pushed: DataFrame, polled: DataFrame, tokens: Mapping[str, str] = BRIDGE_TOKENS
+) -> DataFrame:
+    """Every delivered copy against the settled logs, over all 256-bit amounts.
+
+    One row per event that no feed delivered (``log_only``), that has no log
+    (``feed_only``), or of which a copy names another sender, receiver or
+    amount than the log (``mismatch``).  Amounts are decimal text; of several
+    copies the smallest is shown.  Copies without a party, or whose amount is no
+    256-bit number, are left out.
+    """
+    key = ["chain", "transaction_hash", "log_index"]
+    event = ["chain", F.lower("transaction_hash").alias("transaction_hash"), "log_index"]
+    logs = settled.where(bridge_token_logs(tokens)).select(
+        *event, F.struct(F.lower("sender").alias("sender"), F.lower("receiver").alias("receiver")).alias("parties"),
+        hex_uint256_text(F.substring("data", 3, 64)).alias("log_amount"),
+    )
+    amount = F.regexp_replace("return_values.value", "^0+(?=.)", "")
+    # Of two amounts without leading zeros the longer is the larger.
+    sized = F.struct(F.length(amount).alias("digits"), amount.alias("amount"))
+    largest = F.struct(F.lit(len(_LARGEST_AMOUNT)), F.lit(_LARGEST_AMOUNT))
+    parties = F.struct(F.lower("return_values.from").alias("sender"), F.lower("return_values.to").alias("receiver"))
+    copies = pushed.select(*event, "return_values").unionByName(polled.select(*event, "return_values")).where(
+        F.col("return_values.from").isNotNull() & F.col("return_values.to").isNotNull()
+        & F.col("return_values.value").rlike(r"^[0-9]+\z") & (sized <= largest)
+    )
+    sender, receiver = parties["sender"], parties["receiver"]
+    # All copies agree with the log if the smallest and the largest value do.
+    delivered = copies.groupBy(*key).agg(
+        F.min(sized).alias("least"), F.max(sized).alias("most"),
+        F.struct(F.min(sender).alias("sender"), F.min(receiver).alias("receiver")).alias("first"),
+        F.struct(F.max(sender).alias("sender"), F.max(receiver).alias("receiver")).alias("last"),
+    )
+    agree = (
+        (F.col("least.amount") == F.col("log_amount")) & (F.col("most.amount") == F.col("log_amount"))
+        & (F.col("first") == F.col("parties")) & (F.col("last") == F.col("parties"))
+    )
+    side = F.when(F.col("least").isNull(), "log_only").when(F.col("log_amount").isNull(), "feed_only").when(~agree, "mismatch")
+    return logs.join(delivered, key, "full_outer").withColumn("side", side).where("side IS NOT NULL").select(
+        *key, "side", "log_amount", F.col("least.amount").alias("feed_amount")
+    )

@@ -106,6 +106,8 @@ def oracles() -> dict[str, str]:
         "stuck_redemptions": over_transfers("stuck_redemptions"),
         "unbacked_payouts": over_payouts("unbacked_payouts"),
         "settlement_latency": over_payouts("settlement_latency"),
+        "bridge_usage": over_payouts("bridge_usage"),
+        "reorg_losses": over_payouts("reorg_losses"),
         "feature_drift": over_features("feature_drift"),
         "recovery_candidates": over_transfers("recovery_candidates"),
         "scan_block_range": over_transfers("scan_block_range"),
