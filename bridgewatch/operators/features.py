@@ -18,6 +18,7 @@ builds the same cells in its state store and calls the same roll-up.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 
@@ -119,6 +120,14 @@ def hour_columns(
     ]
 
 
+TALKERS = ["top_sender", "sender_count", "top_receiver", "receiver_count"]
+# Results that need a grouping of their own, besides the number of transfers.
+_BY_SENDER = {"unique_senders", "top_sender_share", "sender_entropy", "top_sender", "sender_count"}
+_BY_RECEIVER = {"unique_receivers", "top_receiver", "receiver_count"}
+_BY_PAIR = {"active_pairs", "same_pair_ratio"}
+_BY_TIME = {"max_tx_in_1sec", "min_interarrival", "std_interarrival"}
+
+
 def features_from_cells(
     cells: DataFrame,
     keys: Sequence[str] = (),
@@ -128,11 +137,15 @@ def features_from_cells(
     with_talkers: bool = False,
     rate_divisor: float = RATE_DIVISOR,
     lone_gap: float = LONE_EVENT_GAP,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The 14 features (and optionally the top talkers) of every window
-    that has cells.  ``cells`` may carry counts from any source."""
+    that has cells, or ``only`` some of them, for which only the groupings
+    that they need are built.  ``cells`` may carry counts from any source."""
     k = list(keys)
     wk = [*k, "ws"]
+    names = list(only or [*FEATURES, *(TALKERS if with_talkers else [])])
+    wanted = set(names)
 
     pair_aggs = [F.sum("cnt").alias("c")]
     if with_talkers:
@@ -155,8 +168,6 @@ def features_from_cells(
             out.append(F.max(F.struct("c", "first", F.col(party).alias("addr"))).alias(f"top_{alias}"))
         return per.groupBy(*wk).agg(*out)
 
-    senders = by_party("sender", "sender")
-    receivers = by_party("receiver", "receiver")
     pair_stats = pairs.groupBy(*wk).agg(
         F.count(F.lit(1)).alias("active_pairs"), F.max("c").alias("top_pair")
     )
@@ -175,9 +186,14 @@ def features_from_cells(
         F.min("g").alias("min_g"),
         F.sum("g").cast(WIDE).alias("s1"),
         F.sum(F.col("g").cast(WIDE) * F.col("g").cast(WIDE)).cast(WIDE).alias("s2"),
+        *([] if wanted & _BY_SENDER else [F.sum("c_ms").alias("n")]),
     )
 
-    w = senders.join(receivers, wk).join(pair_stats, wk).join(time_stats, wk)
+    groupings = [by_party("sender", "sender")] if wanted & _BY_SENDER else []
+    groupings += [by_party("receiver", "receiver")] if wanted & _BY_RECEIVER else []
+    groupings += [pair_stats] if wanted & _BY_PAIR else []
+    groupings += [time_stats] if wanted & _BY_TIME or not wanted & _BY_SENDER else []
+    w = functools.reduce(lambda left, right: left.join(right, wk), groupings)
     n = F.col("n")
     m = (n - 1).cast(WIDE)
     spread = (m * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
@@ -194,38 +210,33 @@ def features_from_cells(
         base_value = F.col("_base")
 
     hour, sin_h, cos_h, rate_dev = hour_columns(window_end, n, baseline, base_value)
-    cols = [
-        *k,
-        window_start.alias("window_start"),
-        window_end.alias("window_end"),
-        n.cast("long").alias("tx_count"),
-        F.col("unique_senders").cast("long").alias("unique_senders"),
-        F.col("unique_receivers").cast("long").alias("unique_receivers"),
-        F.col("active_pairs").cast("long").alias("active_pairs"),
-        (n / F.lit(float(rate_divisor))).alias("avg_tx_per_sec"),
-        F.col("max_tx_in_1sec").cast("long").alias("max_tx_in_1sec"),
-        F.when(n == 1, F.lit(float(lone_gap)))
+    columns = {
+        "tx_count": n.cast("long"),
+        "unique_senders": F.col("unique_senders").cast("long"),
+        "unique_receivers": F.col("unique_receivers").cast("long"),
+        "active_pairs": F.col("active_pairs").cast("long"),
+        "avg_tx_per_sec": n / F.lit(float(rate_divisor)),
+        "max_tx_in_1sec": F.col("max_tx_in_1sec").cast("long"),
+        "min_interarrival": F.when(n == 1, F.lit(float(lone_gap)))
         .when(F.col("max_ms") > 1, F.lit(0.0))
-        .otherwise(F.col("min_g") / 1000.0)
-        .alias("min_interarrival"),
-        F.when(n == 1, F.lit(0.0))
-        .otherwise(F.sqrt(F.greatest(spread, F.lit(0.0))) / m.cast("double") / 1000.0)
-        .alias("std_interarrival"),
-        (F.col("top_c") / n).alias("top_sender_share"),
-        (F.col("top_pair") / n).alias("same_pair_ratio"),
-        F.greatest(F.lit(0.0), F.log2(n) - F.col("clogc") / n).alias("sender_entropy"),
-        sin_h,
-        cos_h,
-        rate_dev,
-    ]
-    if with_talkers:
-        cols += [
-            F.col("top_sender.addr").alias("top_sender"),
-            F.col("top_sender.c").cast("long").alias("sender_count"),
-            F.col("top_receiver.addr").alias("top_receiver"),
-            F.col("top_receiver.c").cast("long").alias("receiver_count"),
-        ]
-    return w.select(*cols)
+        .otherwise(F.col("min_g") / 1000.0),
+        "std_interarrival": F.when(n == 1, F.lit(0.0)).otherwise(
+            F.sqrt(F.greatest(spread, F.lit(0.0))) / m.cast("double") / 1000.0
+        ),
+        "top_sender_share": F.col("top_c") / n,
+        "same_pair_ratio": F.col("top_pair") / n,
+        "sender_entropy": F.greatest(F.lit(0.0), F.log2(n) - F.col("clogc") / n),
+        "sin_hour": sin_h,
+        "cos_hour": cos_h,
+        "rate_deviation": rate_dev,
+        "top_sender": F.col("top_sender.addr"),
+        "sender_count": F.col("top_sender.c").cast("long"),
+        "top_receiver": F.col("top_receiver.addr"),
+        "receiver_count": F.col("top_receiver.c").cast("long"),
+    }
+    return w.select(
+        *k, window_start.alias("window_start"), window_end.alias("window_end"), *[columns[name].alias(name) for name in names]
+    )
 
 
 FEATURE_FRAME = ["window_start", "window_end", *FEATURES]
@@ -243,26 +254,22 @@ def window_features(
     baseline: Sequence[float] | None = None,
     baseline_table: DataFrame | None = None,
     with_talkers: bool = False,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The 14 features of every non-empty window of ``transfers``, per
-    ``keys``.  Callers pass the rows they want windowed (the detector passes
-    origin rows)."""
+    ``keys``, or ``only`` some of them.  Callers pass the rows they want
+    windowed (the detector passes origin rows)."""
     cells = unit_cells(transfers, keys, window_seconds, with_first=with_talkers)
-    out = features_from_cells(
-        cells, keys, window_seconds, baseline, baseline_table, with_talkers=with_talkers
+    return features_from_cells(
+        cells, keys, window_seconds, baseline, baseline_table, with_talkers=with_talkers, only=only
     )
-    extra = ["top_sender", "sender_count", "top_receiver", "receiver_count"] if with_talkers else []
-    return out.select(*keys, *FEATURE_FRAME, *extra)
 
 
 def top_talkers(transfers: DataFrame, keys: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Busiest sender and receiver of each window, chosen independently.  A
     tie goes to the address whose first row in the window is latest, then to
     the larger address."""
-    f = window_features(transfers, keys, window_seconds, with_talkers=True)
-    return f.select(
-        *keys, "window_start", "window_end", "top_sender", "sender_count", "top_receiver", "receiver_count"
-    )
+    return window_features(transfers, keys, window_seconds, with_talkers=True, only=TALKERS)
 
 
 def hour_features(

@@ -105,12 +105,13 @@ def fit_detector(
     seed: int = 42,
     max_iter: int = 50,
     calibration: DataFrame | None = None,
+    sigmoid: tuple[float, float] | None = None,
 ) -> Fit:
     """Fit scaler and classifier on ``train`` (usable labelled rows).
 
     ``gamma`` defaults to 1/14, the 'scale' rule for standardised inputs.
     With ``calibration`` rows, the sigmoid is fitted on their margins;
-    otherwise on the training margins.
+    otherwise on the training margins.  A given ``sigmoid`` is taken as it is.
     """
     means, scales = fit_scaler(train)
     gamma = float(gamma) if gamma is not None else 1.0 / len(FEATURES)
@@ -148,11 +149,10 @@ def fit_detector(
     signed = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
     sv = train_margins.groupBy("label").agg(F.count_if(signed <= 1).alias("n")).collect()
     support = {int(r["label"]): int(r["n"]) for r in sv}
-    if calibration is not None:
+    held = train_margins
+    if calibration is not None and sigmoid is None:
         held = margins(mapped(z_rows(calibration))).cache()
-    else:
-        held = train_margins
-    det.sigmoid_a, det.sigmoid_b = calibrate(held)
+    det.sigmoid_a, det.sigmoid_b = sigmoid or calibrate(held)
     for df in (held, train_margins, mapped_train, train_z):
         df.unpersist()
     return Fit(det, support)

@@ -3,6 +3,8 @@ evaluation, training, cross-validation and model storage."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ SMOKE_WINDOWS = [
 ]
 
 
+# Penalties (C) to compare when the detector is retrained, from a soft margin to a hard one.
+PENALTIES = (0.08, 0.2, 1.0, 10.0)
+
+
 def _labelled(spark, data_dir):
     return tables(spark, data_dir).labelled_windows
 
@@ -197,7 +203,8 @@ def cross_validation(labelled: DataFrame, k: int = 5, seed: int = 42, c: float =
     for f in range(1, k + 1):
         train = folded.where(F.col("fold") != f)
         test = folded.where(F.col("fold") == f)
-        fit = TR.fit_detector(train, c=c, seed=seed, calibration=train)
+        # Accuracy only needs the side of the margin, not a probability.
+        fit = TR.fit_detector(train, c=c, seed=seed, sigmoid=(-1.0, 0.0))
         acc = ME.accuracy(MD.score(test, fit.detector)).first()
         out.append((str(f), int(acc["rows"]), float(acc["accuracy"]) if acc["accuracy"] is not None else None))
     folded.unpersist()
@@ -232,14 +239,44 @@ def train_detector(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C,
     return spark.createDataFrame(rows, "metric string, value double")
 
 
+def select_detector(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = PENALTIES, seed: int = 42, store: RunStore | None = None
+) -> DataFrame:
+    """Retrain with each penalty, compare the fits with the model in use on
+    the same held-out rows and on live windows, and store the best one as
+    ``model_terms``.  On a tie the model in use stays, then the smallest
+    penalty wins."""
+    store = store or RunStore(spark, "select_detector")
+    train, test = _split(spark, data_dir, seed)
+    store.write(FT.window_features(FT.origin(clean_transfers(spark, data_dir))), "live")
+    live = store.read("live")
+    detectors = {"current": _stored(spark, data_dir)}
+    for c in sorted(penalties):
+        detectors[f"fit_{c:g}"] = TR.fit_detector(train, c=c, seed=seed, calibration=test).detector
+
+    compared = []
+    for name, detector in detectors.items():
+        held_out = ME.confusion_matrix(MD.score(test, detector)).first()
+        traffic = MD.score(live, detector).agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == 1)).first()
+        rows = sum(held_out[k] for k in ("tn", "fp", "fn", "tp"))
+        right = held_out["tn"] + held_out["tp"]
+        compared.append((name, rows, right / rows if rows else None, held_out["fp"], held_out["fn"], *traffic))
+    best = max(compared, key=lambda row: row[2] or 0.0)[0]
+    save_detector(store, spark, detectors[best])
+    return spark.createDataFrame(
+        [(*row, row[0] == best) for row in compared],
+        "model string, test_rows long, accuracy double, false_alarms long, missed_attacks long, live_windows long, "
+        "live_attacks long, chosen boolean",
+    )
+
+
 def fit_final(spark: SparkSession, data_dir: str, c: float = TR.DEFAULT_C, seed: int = 42) -> DataFrame:
     """Refit on all usable rows (sigmoid from held-out margins of a
     split-trained fit), store the model, and score the smoke-test windows."""
     labelled = _labelled(spark, data_dir)
     train, test = _split(spark, data_dir, seed)
     held = TR.fit_detector(train, c=c, seed=seed, calibration=test)
-    full = TR.fit_detector(MD.usable(labelled), c=c, seed=seed)
-    full.detector.sigmoid_a, full.detector.sigmoid_b = held.detector.sigmoid_a, held.detector.sigmoid_b
+    full = TR.fit_detector(MD.usable(labelled), c=c, seed=seed, sigmoid=(held.detector.sigmoid_a, held.detector.sigmoid_b))
     store = RunStore(spark, "fit_final")
     save_detector(store, spark, full.detector)
     cases = spark.createDataFrame(

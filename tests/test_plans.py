@@ -52,3 +52,12 @@ def test_token_features_and_allowances_stay_spread(spark, small_dir):
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
         assert "SinglePartition" not in text
+
+
+@pytest.mark.parametrize("only, joins", [(["avg_tx_per_sec", "max_tx_in_1sec"], 0), (["min_interarrival"], 0), (["sender_entropy", "same_pair_ratio"], 1), (FT.TALKERS, 1)])
+def test_only_the_groupings_needed_are_built(spark, small_dir, only, joins):
+    t = read_table(spark, small_dir, "settled_logs").select("ts", "sender", "receiver", "transaction_hash", "log_index")
+    got = FT.window_features(t, with_talkers=True, only=only)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == joins
+    whole = FT.window_features(t, with_talkers=True).select(*got.columns)
+    assert got.exceptAll(whole).count() == whole.exceptAll(got).count() == 0
