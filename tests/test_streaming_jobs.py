@@ -49,6 +49,27 @@ def test_dedup_across_batches_restart_and_lateness(spark):
     assert rows["2"].landed_at == T0 + dt.timedelta(seconds=11)
 
 
+def test_dedup_remembers_events_in_groups(spark):
+    """A state entry for each event would cost a Python call for each."""
+    store = RunStore(spark, "stream_test")
+    src = store.path("landed")
+
+    def run():
+        deduped = SJ.stream_dedup(SJ.transfer_stream(spark, src), groups=4)
+        q = deduped.writeStream.format("parquet").option("checkpointLocation", store.path("ckpt")).trigger(
+            availableNow=True).start(store.path("out"))
+        q.awaitTermination()
+        return max(op["numRowsTotal"] for p in q.recentProgress for op in p["stateOperators"])
+
+    land(spark, src, [copy(n, n % 60, 100 - k) for n in range(300) for k in range(2)])
+    assert 0 < run() <= 4
+    land(spark, src, [copy(n, n % 60, 200) for n in range(400)])
+    assert 0 < run() <= 4
+    rows = store.read("out").collect()
+    assert sorted(int(r.transaction_hash, 16) for r in rows) == [int(str(n), 16) for n in range(400)]
+    assert all(r.landed_at == T0 + dt.timedelta(seconds=99 if r.block_number < 300 else 200) for r in rows)
+
+
 def test_window_features_emit_each_window_once(spark):
     store = RunStore(spark, "stream_test")
     src = store.path("landed")
