@@ -95,6 +95,22 @@ def test_overdue_mints_of_the_table(spark, small_dir, watch):
     assert watch([*rows[half:], end]) == want and want
 
 
+def test_overdue_queues_are_kept_in_groups(spark):
+    """A state entry for each user and amount would cost a Python call for each."""
+    store = RunStore(spark, "overdue-test")
+    rows = [log(n, n, user=n + 1, amount=n % 3) for n in range(200)] + [mint(200 + n, n + 9, user=n + 1, amount=n % 3) for n in range(0, 200, 2)]
+    rows.sort(key=lambda row: row[5])
+    seen = []
+    for part in (rows[:150], [*rows[150:], log(999, 9000, token="0x" + "7" * 40)]):
+        spark.createDataFrame(part, SETTLED_LOGS).write.mode("append").parquet(store.path("landed"))
+        query = OV.overdue_mints(OV.settled_log_stream(spark, store.path("landed")), groups=4).writeStream.option(
+            "checkpointLocation", store.path("checkpoint")).trigger(availableNow=True).start(store.path("out"), "parquet")
+        query.awaitTermination()
+        seen += [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert 0 < max(seen) <= 4
+    assert sorted(map(tuple, store.read("out", OV.OVERDUE).collect())) == plain_overdue(rows)
+
+
 def plain_reconciled(settled, copies):
     logs = {
         (r[0], r[2].lower(), r[3]): (r[6].lower(), r[7].lower(), int(r[8], 16))
