@@ -2,18 +2,20 @@
 
 MLlib has no kernel machine, so the kernel is approximated with the
 Nystroem method (Williams and Seeger, 2001): a few hundred landmark rows are
-picked by hash, every row is mapped to its kernel values against them,
-whitened by the inverse square root of the small landmark kernel matrix,
-and a linear soft-margin SVM (MLlib ``LinearSVC``, hinge loss with L2
-penalty ``1/(C*n)``) is fitted on that map.  Folding the whitening into the
-weights gives ``margin = b + sum_j alpha_j * exp(-gamma*||z - l_j||^2)``,
-which is exactly the stored detector form.  Probabilities come from Platt
-scaling: a one-feature logistic regression of the label on held-out
+picked by hash, and the margin is sought among weighted sums of the kernel
+values against them, ``margin = b + sum_j alpha_j * exp(-gamma*||z - l_j||^2)``,
+which is exactly the stored detector form.  The soft-margin objective (hinge
+loss with L2 penalty ``1/(C*n)`` on the whitened weights) is minimised by
+Newton steps in the primal (Chapelle, 2007) on a hinge with a slightly
+rounded corner.  The steps start from the solution for some thousand rows and go
+on over all rows until no step gains, so the start only saves passes: about five
+are left, where a first-order solver takes a hundred.  Probabilities come from
+Platt scaling: a one-feature logistic regression of the label on held-out
 margins.
 
-Only model-sized values reach the driver: 28 scaler numbers, the landmark
-rows and the fitted weights.  Each solver iteration is a distributed
-aggregate over the training rows.
+Only values of bounded size reach the driver: 28 scaler numbers, the landmark
+and starting rows, and each pass's sums of the first and second derivatives.  The
+kernel values are worked out anew in each pass, so the wide rows are never stored.
 """
 
 from __future__ import annotations
@@ -21,20 +23,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..constants import FEATURES
 from .datasets import fit_scaler, standardize
-from .model import Detector
+from .model import Detector, margin, vectors
 
 DEFAULT_C = 0.2
 DEFAULT_LANDMARKS = 128
 
+# Rows, picked by hash, from whose solution the steps over all rows start.
+START_ROWS = 10_000
+
+# Widths of the hinge's rounded corner: the start goes through all of them, the
+# steps over all rows keep the last.  A solution is reached when a step would gain
+# less than this share of the objective.
+CORNERS = (1.0, 0.3, 0.1, 0.03, 0.01)
+ENOUGH = 1e-4
+
 
 @dataclass
 class Fit:
@@ -69,32 +78,77 @@ def _whitening(marks: np.ndarray, gamma: float) -> np.ndarray:
     return (vecs * inv_sqrt) @ vecs.T
 
 
-def _feature_map(df: DataFrame, marks: np.ndarray, whiten: np.ndarray, gamma: float) -> DataFrame:
-    """Nystroem features of every row, computed in Arrow batches."""
-    out_schema = T.StructType(
-        [
-            T.StructField("row_id", T.LongType()),
-            T.StructField("label", T.DoubleType()),
-            T.StructField("phi", T.ArrayType(T.DoubleType())),
-        ]
-    )
-
-    marks_sq = (marks * marks).sum(1)
-    whiten_t = whiten.T
-
-    def mapper(batches):
-        import numpy
-        import pandas as pd
+def _loss_sums(z: np.ndarray, y: np.ndarray, marks: np.ndarray, gamma: float, terms: np.ndarray, corner: float) -> np.ndarray:
+    """Over the rows ``z`` of sides ``y`` (-1 or 1): their number, the sum of the
+    rounded hinge loss, and its first and second derivatives by ``terms``, which
+    are a weight for each landmark and the intercept."""
+    k = np.ones((len(z), len(terms)))
+    k[:, :-1] = _kernel(z, marks, gamma)
+    short = (1.0 - y * (k @ terms)) / corner
+    share = 0.5 + 0.5 * np.tanh(short / 2.0)
+    weight = share * (1.0 - share) / corner
+    near = weight > 1e-12
+    curve = (k[near] * weight[near, None]).T @ k[near]
+    return np.concatenate([[len(z), corner * np.logaddexp(0.0, short).sum()], -(y * share) @ k, curve.ravel()])
+
+
+def _loss_sums_of_all(rows: DataFrame, marks: np.ndarray, gamma: float, terms: np.ndarray, corner: float) -> np.ndarray:
+    """``_loss_sums`` over a table of rows (z, y), in one pass."""
+
+    def add_up(batches):
+        total = np.zeros(2 + len(terms) + len(terms) ** 2)
+        for batch in batches:
+            total += _loss_sums(vectors(batch.column("z")), batch.column("y").to_numpy(), marks, gamma, terms, corner)
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    parts = rows.select("z", "y").mapInArrow(add_up, "sums binary").rdd
+    return parts.map(lambda part: np.frombuffer(part.sums)).treeReduce(np.add)
+
+
+def _newton(sums, w: np.ndarray, basis: np.ndarray, penalty: np.ndarray, max_iter: int) -> np.ndarray:
+    """The weights ``w`` of least mean loss plus penalty; ``sums`` gives the
+    loss sums of the terms ``basis @ w``."""
+
+    def objective(w: np.ndarray):
+        count, loss, *rest = sums(basis @ w)
+        rest = np.array(rest) / max(count, 1.0)
+        slope, curve = rest[: len(w)], rest[len(w) :].reshape(len(w), len(w))
+        return (
+            loss / max(count, 1.0) + 0.5 * (penalty * w * w).sum(),
+            basis.T @ slope + penalty * w,
+            basis.T @ curve @ basis + np.diag(penalty + 1e-10),
+        )
+
+    value, slope, curve = objective(w)
+    for _ in range(max_iter):
+        step = -np.linalg.solve(curve, slope)
+        gain = -slope @ step
+        if gain <= ENOUGH * value:
+            break
+        part = 1.0
+        trial = objective(w + step)
+        while trial[0] > value - 1e-4 * part * gain and part > 1e-3:
+            part /= 3.0
+            trial = objective(w + part * step)
+        if trial[0] >= value:
+            break
+        w, (value, slope, curve) = w + part * step, trial
+    return w
 
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            z = numpy.stack(pdf["z"].to_numpy()).astype(float)
-            d2 = (z * z).sum(1)[:, None] + marks_sq[None, :] - 2.0 * z @ marks.T
-            phi = numpy.exp(-gamma * numpy.maximum(d2, 0.0)) @ whiten_t
-            yield pd.DataFrame({"row_id": pdf["row_id"].astype("int64"), "label": pdf["label"].astype(float), "phi": list(phi)})
 
-    return df.select("row_id", "label", "z").mapInPandas(mapper, out_schema)
+def _fit_terms(rows: DataFrame, n: int, marks: np.ndarray, gamma: float, c: float, seed: int, max_iter: int) -> np.ndarray:
+    """Landmark weights and intercept of the soft-margin classifier of ``rows``."""
+    basis = np.eye(len(marks) + 1)
+    basis[:-1, :-1] = _whitening(marks, gamma).T
+    penalty = np.append(np.full(len(marks), 1.0 / (c * max(n, 1))), 0.0)
+    h = F.xxhash64(F.lit(int(seed)), F.lit("start"), F.col("row_id"))
+    start = rows.where(F.pmod(h, F.lit(-(-n // START_ROWS) or 1)) == 0).select("z", "y").toArrow().combine_chunks()
+    w = np.zeros(len(basis))
+    if len(start):
+        z, y = np.array(start["z"].to_pylist(), dtype=float), start["y"].to_numpy()
+        for corner in CORNERS:
+            w = _newton(lambda terms: _loss_sums(z, y, marks, gamma, terms, corner), w, basis, penalty, max_iter)
+    return basis @ _newton(lambda terms: _loss_sums_of_all(rows, marks, gamma, terms, CORNERS[-1]), w, basis, penalty, max_iter)
 
 
 def fit_detector(
@@ -116,45 +170,26 @@ def fit_detector(
     means, scales = fit_scaler(train)
     gamma = float(gamma) if gamma is not None else 1.0 / len(FEATURES)
 
-    def z_rows(df: DataFrame) -> DataFrame:
-        return standardize(df, means, scales).select("row_id", F.col("label").cast("int").alias("label"), "z")
-
-    train_z = z_rows(train).cache()
+    y = F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("y")
+    train_z = standardize(train, means, scales).select("row_id", "label", "z", y).cache()
     n = train_z.count()
     marks = _landmarks(train_z, landmarks, seed)
-    whiten = _whitening(marks, gamma)
-
-    def mapped(df: DataFrame) -> DataFrame:
-        return _feature_map(df, marks, whiten, gamma).select("label", array_to_vector("phi").alias("features"))
-
-    # Mapped where the rows are: the table keeps its partitions, so the wide
-    # vectors are never shuffled.
-    mapped_train = mapped(train_z).cache()
-    svm = LinearSVC(
-        featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n, 1)),
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6,
-    ).fit(mapped_train)
-    w = svm.coefficients.toArray()
-    alphas = whiten.T @ w
+    terms = _fit_terms(train_z, n, marks, gamma, c, seed, max_iter)
+    train_z.unpersist()
     det = Detector(
-        means=means, scales=scales, landmarks=marks.tolist(), alphas=alphas.tolist(),
-        intercept=float(svm.intercept), gamma=gamma, sigmoid_a=-1.0, sigmoid_b=0.0,
+        means=means, scales=scales, landmarks=marks.tolist(), alphas=terms[:-1].tolist(),
+        intercept=float(terms[-1]), gamma=gamma, sigmoid_a=-1.0, sigmoid_b=0.0,
     )
 
-    def margins(features: DataFrame) -> DataFrame:
-        raw = svm.transform(features).select("label", vector_to_array("rawPrediction").alias("raw"))
-        return raw.select("label", F.element_at("raw", 2).alias("margin"))
-
-    train_margins = margins(mapped_train).cache()
+    train_margins = train.select(F.col("label").cast("int").alias("label"), margin(det).alias("margin")).cache()
     signed = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
     sv = train_margins.groupBy("label").agg(F.count_if(signed <= 1).alias("n")).collect()
     support = {int(r["label"]): int(r["n"]) for r in sv}
-    held = train_margins
-    if calibration is not None and sigmoid is None:
-        held = margins(mapped(z_rows(calibration))).cache()
-    det.sigmoid_a, det.sigmoid_b = sigmoid or calibrate(held)
-    for df in (held, train_margins, mapped_train, train_z):
-        df.unpersist()
+    if sigmoid is None:
+        held = train_margins if calibration is None else calibration.select("label", margin(det).alias("margin"))
+        sigmoid = calibrate(held)
+    det.sigmoid_a, det.sigmoid_b = sigmoid
+    train_margins.unpersist()
     return Fit(det, support)
 
 

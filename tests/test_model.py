@@ -105,6 +105,27 @@ def test_training_quality_and_reference_windows(spark, sf_dir):
     assert a == b
 
 
+def test_a_fit_takes_few_passes_over_the_rows(spark, sf_dir):
+    train = DS.stratified_split(read_table(spark, sf_dir, "labelled_windows")).where("split = 'train'").cache()
+    train.count()
+    spark.sparkContext.setJobGroup("few-passes", "one fit")
+    try:
+        TR.fit_detector(train, sigmoid=(-1.0, 0.0))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")) < 40
+
+
+def test_steps_over_all_rows_do_not_depend_on_the_start(spark, sf_dir, monkeypatch):
+    train = DS.stratified_split(read_table(spark, sf_dir, "labelled_windows")).where("split = 'train'").cache()
+    whole = TR.fit_detector(train, sigmoid=(-1.0, 0.0)).detector
+    monkeypatch.setattr(TR, "START_ROWS", 200)
+    fit = TR.fit_detector(train, sigmoid=(-1.0, 0.0)).detector
+    a, b = (train.select("row_id", MD.margin(d).alias("m")) for d in (whole, fit))
+    off = a.join(b.withColumnRenamed("m", "other"), "row_id").agg(F.avg(F.abs(F.col("m") - F.col("other"))), F.avg(F.abs("m"))).first()
+    assert off[0] < 0.02 * off[1]
+
+
 def test_calibration_beats_the_class_share_on_held_out_rows(spark, sf_dir):
     terms = {r.term: r.value for r in D.calibrate(spark, sf_dir).collect()}
     assert terms["sigmoid_a"] < 0
