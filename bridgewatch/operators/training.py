@@ -7,9 +7,10 @@ values against them, ``margin = b + sum_j alpha_j * exp(-gamma*||z - l_j||^2)``,
 which is exactly the stored detector form.  The soft-margin objective (hinge
 loss with L2 penalty ``1/(C*n)`` on the whitened weights) is minimised by
 Newton steps in the primal (Chapelle, 2007) on a hinge with a slightly
-rounded corner.  The steps start from the solution for some thousand rows and go
-on over all rows until no step gains, so the start only saves passes: about five
-are left, where a first-order solver takes a hundred.  Probabilities come from
+rounded corner.  The steps start from the solution for some thousand rows and only
+go over rows near the margin, as the others have no loss; a pass over all rows then
+looks for loss that was missed, and the steps go on until there is none.  Several
+fits, one for each fold or penalty, share these passes.  Probabilities come from
 Platt scaling: a one-feature logistic regression of the label on held-out
 margins.
 
@@ -20,6 +21,7 @@ kernel values are worked out anew in each pass, so the wide rows are never store
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import FEATURES
-from .datasets import fit_scaler, standardize
+from .datasets import fit_scaler
 from .model import Detector, margin, vectors
 
 DEFAULT_C = 0.2
@@ -44,6 +46,12 @@ START_ROWS = 10_000
 CORNERS = (1.0, 0.3, 0.1, 0.03, 0.01)
 ENOUGH = 1e-4
 
+# Signed margin below which a row takes part in the steps; from 1 on it has no loss.
+REACH = 1.5
+
+# Rows whose kernel values a task works out at a time; they fit into a core's cache.
+BLOCK_ROWS = 500
+
 
 @dataclass
 class Fit:
@@ -51,17 +59,34 @@ class Fit:
     support_vectors: dict[int, int] | None = None
 
 
-def _landmarks(train_z: DataFrame, count: int, seed: int) -> np.ndarray:
-    """``count`` training rows, half from each label, of smallest hash."""
+@dataclass
+class _Space:
+    """What one training set, all rows but those of the fold ``left_out``, makes of a
+    row: standardised features and their kernel values against the landmarks."""
+
+    left_out: int | None
+    means: np.ndarray
+    scales: np.ndarray
+    marks: np.ndarray
+    gamma: float
+
+    def values(self, x: np.ndarray) -> np.ndarray:
+        """Per row of features, a kernel value for each landmark and a 1 for the intercept."""
+        z = (x - self.means) / self.scales
+        out = np.ones((len(z), len(self.marks) + 1))
+        out[:, :-1] = _kernel(z, self.marks, self.gamma)
+        return out
+
+
+def _landmarks(train: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Features of ``count`` training rows, half from each label, of smallest hash."""
     per = max(1, count // 2)
     h = F.xxhash64(F.lit(int(seed)), F.lit("landmark"), F.col("row_id"))
     picks = None
     for lab in (0, 1):
-        top = train_z.where(F.col("label") == lab).withColumn("_h", h).orderBy("_h", "row_id").limit(per).select("z")
+        top = train.where(F.col("label") == lab).withColumn("_h", h).orderBy("_h", "row_id").limit(per).select("x")
         picks = top if picks is None else picks.unionByName(top)
-    rows = [r["z"] for r in picks.collect()]
-    marks = np.unique(np.asarray(rows, dtype=float), axis=0)
-    return marks
+    return np.asarray([r["x"] for r in picks.collect()], dtype=float).reshape(-1, len(FEATURES))
 
 
 def _kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -78,77 +103,217 @@ def _whitening(marks: np.ndarray, gamma: float) -> np.ndarray:
     return (vecs * inv_sqrt) @ vecs.T
 
 
-def _loss_sums(z: np.ndarray, y: np.ndarray, marks: np.ndarray, gamma: float, terms: np.ndarray, corner: float) -> np.ndarray:
-    """Over the rows ``z`` of sides ``y`` (-1 or 1): their number, the sum of the
-    rounded hinge loss, and its first and second derivatives by ``terms``, which
-    are a weight for each landmark and the intercept."""
-    k = np.ones((len(z), len(terms)))
-    k[:, :-1] = _kernel(z, marks, gamma)
+# Leading entries of loss sums: rows and support vectors of each side, and the loss.
+_HEAD = 5
+
+
+def _losses(k: np.ndarray, y: np.ndarray, terms: np.ndarray, corner: float) -> np.ndarray:
+    """Over rows of kernel values ``k`` and sides ``y`` (-1 or 1): the rows of either
+    side, those with a signed margin of at most 1, and the sum of the rounded hinge
+    loss.  ``terms`` are a weight for each landmark and the intercept."""
     short = (1.0 - y * (k @ terms)) / corner
-    share = 0.5 + 0.5 * np.tanh(short / 2.0)
-    weight = share * (1.0 - share) / corner
-    near = weight > 1e-12
-    curve = (k[near] * weight[near, None]).T @ k[near]
-    return np.concatenate([[len(z), corner * np.logaddexp(0.0, short).sum()], -(y * share) @ k, curve.ravel()])
+    attack, support = y > 0, short >= 0
+    counts = [(~attack).sum(), attack.sum(), (support & ~attack).sum(), (support & attack).sum()]
+    return np.array([*counts, corner * np.logaddexp(0.0, short).sum()], dtype=float)
 
 
-def _loss_sums_of_all(rows: DataFrame, marks: np.ndarray, gamma: float, terms: np.ndarray, corner: float) -> np.ndarray:
-    """``_loss_sums`` over a table of rows (z, y), in one pass."""
+def _loss_sums(k: np.ndarray, y: np.ndarray, terms: np.ndarray, corner: float) -> np.ndarray:
+    """``_losses`` and the first and second derivatives of the loss by ``terms``."""
+    share = 0.5 + 0.5 * np.tanh((1.0 - y * (k @ terms)) / corner / 2.0)
+    weight = share * (1.0 - share) / corner
+    bent = weight > 1e-12
+    curve = (k[bent] * weight[bent, None]).T @ k[bent]
+    return np.concatenate([_losses(k, y, terms, corner), -(y * share) @ k, curve.ravel()])
+
+
+def _evaluate(batch: pa.RecordBatch, asked: list[tuple[_Space, np.ndarray]]):
+    """Block by block of a batch (x, y, fold), for each pair of a space and terms: its
+    position, the rows that the space is trained on, their kernel values and sides.
+    Neighbours of the same space share the kernel values."""
+    x, y, fold = vectors(batch.column("x")), batch.column("y").to_numpy(), batch.column("fold").to_numpy()
+    for start in range(0, len(x), BLOCK_ROWS):
+        space = None
+        for i, (wanted, _) in enumerate(asked):
+            if wanted is not space:
+                space = wanted
+                rows = start + np.flatnonzero(fold[start : start + BLOCK_ROWS] != space.left_out)
+                k = space.values(x[rows])
+            yield i, rows, k, y[rows]
+
+
+def _sums_over(rows: DataFrame, asked: list[tuple[_Space, np.ndarray]], measure) -> list[np.ndarray]:
+    """The sums that ``measure`` (``_losses`` or ``_loss_sums``) takes over a table of
+    rows (x, y, fold), for each pair of a space and terms, in one pass."""
+    nothing = [measure(np.ones((0, len(terms))), np.ones(0), terms, CORNERS[-1]) for _, terms in asked]
 
     def add_up(batches):
-        total = np.zeros(2 + len(terms) + len(terms) ** 2)
+        totals = [zeros.copy() for zeros in nothing]
+        for batch in batches:
+            for i, _, k, y in _evaluate(batch, asked):
+                totals[i] += measure(k, y, asked[i][1], CORNERS[-1])
+        yield pa.RecordBatch.from_pydict({"sums": [np.concatenate(totals).tobytes()]})
+
+    parts = rows.mapInArrow(add_up, "sums binary").rdd
+    total = parts.map(lambda part: np.frombuffer(part.sums)).treeReduce(np.add)
+    return np.split(total, np.cumsum([len(zeros) for zeros in nothing])[:-1])
+
+
+def _within_reach(rows: DataFrame, asked: list[tuple[_Space, np.ndarray]]) -> DataFrame:
+    """The rows (x, y, fold) whose signed margin under any of the terms is below ``REACH``."""
+
+    def pick(batches):
         for batch in batches:
-            total += _loss_sums(vectors(batch.column("z")), batch.column("y").to_numpy(), marks, gamma, terms, corner)
-        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+            near = np.zeros(len(batch), dtype=bool)
+            for i, own, k, y in _evaluate(batch, asked):
+                near[own] |= y * (k @ asked[i][1]) < REACH
+            yield batch.filter(pa.array(near))
 
-    parts = rows.select("z", "y").mapInArrow(add_up, "sums binary").rdd
-    return parts.map(lambda part: np.frombuffer(part.sums)).treeReduce(np.add)
+    return rows.mapInArrow(pick, rows.schema)
 
 
-def _newton(sums, w: np.ndarray, basis: np.ndarray, penalty: np.ndarray, max_iter: int) -> np.ndarray:
-    """The weights ``w`` of least mean loss plus penalty; ``sums`` gives the
-    loss sums of the terms ``basis @ w``."""
+def _newton(w: np.ndarray, basis: np.ndarray, penalty: np.ndarray, count: int, max_iter: int):
+    """Search from the weights ``w`` for those of least loss, as a mean over ``count``
+    rows, plus penalty.  Yields terms, ``basis @ w``, and is sent their loss sums;
+    returns the weights found and their loss."""
 
     def objective(w: np.ndarray):
-        count, loss, *rest = sums(basis @ w)
-        rest = np.array(rest) / max(count, 1.0)
+        sums = yield basis @ w
+        loss, rest = sums[_HEAD - 1] / count, sums[_HEAD:] / count
         slope, curve = rest[: len(w)], rest[len(w) :].reshape(len(w), len(w))
         return (
-            loss / max(count, 1.0) + 0.5 * (penalty * w * w).sum(),
+            loss + 0.5 * (penalty * w * w).sum(),
             basis.T @ slope + penalty * w,
             basis.T @ curve @ basis + np.diag(penalty + 1e-10),
+            loss,
         )
 
-    value, slope, curve = objective(w)
+    value, slope, curve, loss = yield from objective(w)
     for _ in range(max_iter):
         step = -np.linalg.solve(curve, slope)
         gain = -slope @ step
         if gain <= ENOUGH * value:
             break
         part = 1.0
-        trial = objective(w + step)
+        trial = yield from objective(w + step)
         while trial[0] > value - 1e-4 * part * gain and part > 1e-3:
             part /= 3.0
-            trial = objective(w + part * step)
+            trial = yield from objective(w + part * step)
         if trial[0] >= value:
             break
-        w, (value, slope, curve) = w + part * step, trial
-    return w
+        w, (value, slope, curve, loss) = w + part * step, trial
+    return w, loss
+
+
+def _search(searches: list, sums_of) -> list:
+    """What the ``searches`` return.  They go on side by side: ``sums_of`` gets the
+    terms that each unfinished one asks for, by its position, and gives their sums."""
+    found = [None] * len(searches)
+    asked = {i: next(search) for i, search in enumerate(searches)}
+    while asked:
+        for i, sums in zip(list(asked), sums_of(asked)):
+            try:
+                asked[i] = searches[i].send(sums)
+            except StopIteration as end:
+                found[i] = end.value
+                del asked[i]
+    return found
+
+
+@dataclass
+class _Problem:
+    """One fit: its space, whitened basis, penalty and number of rows, and the best weights so far."""
+
+    space: _Space
+    basis: np.ndarray
+    penalty: np.ndarray
+    count: int
+    w: np.ndarray
+    support: dict[int, int] | None = None
 
+    def terms(self) -> np.ndarray:
+        return self.basis @ self.w
 
-def _fit_terms(rows: DataFrame, n: int, marks: np.ndarray, gamma: float, c: float, seed: int, max_iter: int) -> np.ndarray:
-    """Landmark weights and intercept of the soft-margin classifier of ``rows``."""
-    basis = np.eye(len(marks) + 1)
-    basis[:-1, :-1] = _whitening(marks, gamma).T
-    penalty = np.append(np.full(len(marks), 1.0 / (c * max(n, 1))), 0.0)
+
+def _solve(rows: DataFrame, problems: list[_Problem], max_iter: int) -> None:
+    """Bring the weights of all ``problems`` to their least objective over ``rows``.
+
+    A row well beyond its margin has no loss, so the steps only go over rows within
+    reach of it.  Then one pass over all rows looks for loss that the steps did not
+    see; where there is some, they go on with the rows near the new margin as well.
+    """
+    left, seen = problems, []
+    while left:
+        seen = [(p.space, terms) for p in left for terms in [*(t for s, t in seen if s is p.space), p.terms()]]
+        near = _within_reach(rows, seen).cache()
+        found = _search(
+            [_newton(p.w, p.basis, p.penalty, p.count, max_iter) for p in left],
+            lambda asked: _sums_over(near, [(left[i].space, terms) for i, terms in asked.items()], _loss_sums),
+        )
+        near.unpersist()
+        for p, (w, _) in zip(left, found):
+            p.w = w
+        unseen = []
+        for p, (_, loss), sums in zip(left, found, _sums_over(rows, [(p.space, p.terms()) for p in left], _losses)):
+            p.support = {label: int(sums[2 + label]) for label in (0, 1) if sums[label]}
+            whole = sums[_HEAD - 1] / p.count
+            if whole - loss > ENOUGH * (whole + 0.5 * (p.penalty * p.w * p.w).sum()):
+                unseen.append(p)
+        left = unseen
+
+
+def fit_detectors(
+    rows: DataFrame,
+    penalties: Sequence[float] = (DEFAULT_C,),
+    left_out: Sequence[int | None] = (None,),
+    gamma: float | None = None,
+    landmarks: int = DEFAULT_LANDMARKS,
+    seed: int = 42,
+    max_iter: int = 50,
+) -> list[Fit]:
+    """Fit a scaler and classifier for each fold ``left_out`` (None: on all rows) and,
+    within it, for each of the ``penalties``; they are not calibrated.
+
+    All fits share each pass over ``rows`` (usable labelled rows, with a ``fold``
+    from 1 if folds are left out), so there are as many passes as the slowest fit
+    needs.  Keep the rows cached.
+    """
+    gamma = float(gamma) if gamma is not None else 1.0 / len(FEATURES)
+    data = rows.select(
+        "row_id", "label", F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("x"),
+        F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("y"),
+        (F.col("fold") if any(f is not None for f in left_out) else F.lit(0)).alias("fold"),
+    )
     h = F.xxhash64(F.lit(int(seed)), F.lit("start"), F.col("row_id"))
-    start = rows.where(F.pmod(h, F.lit(-(-n // START_ROWS) or 1)) == 0).select("z", "y").toArrow().combine_chunks()
-    w = np.zeros(len(basis))
-    if len(start):
-        z, y = np.array(start["z"].to_pylist(), dtype=float), start["y"].to_numpy()
-        for corner in CORNERS:
-            w = _newton(lambda terms: _loss_sums(z, y, marks, gamma, terms, corner), w, basis, penalty, max_iter)
-    return basis @ _newton(lambda terms: _loss_sums_of_all(rows, marks, gamma, terms, CORNERS[-1]), w, basis, penalty, max_iter)
+    problems = []
+    for fold in left_out:
+        kept = F.lit(True) if fold is None else F.col("fold") != fold
+        means, scales = map(np.array, fit_scaler(rows.where(kept)))
+        train = data.where(kept)
+        n = max(train.count(), 1)
+        marks = np.unique((_landmarks(train, landmarks, seed) - means) / scales, axis=0)
+        space = _Space(fold, means, scales, marks, gamma)
+        basis = np.eye(len(marks) + 1)
+        basis[:-1, :-1] = _whitening(marks, gamma).T
+        start = train.where(F.pmod(h, F.lit(-(-n // START_ROWS))) == 0).select("x", "y").toArrow().combine_chunks()
+        k, y = space.values(np.array(start["x"].to_pylist(), dtype=float).reshape(-1, len(FEATURES))), start["y"].to_numpy()
+        for c in penalties:
+            penalty = np.append(np.full(len(marks), 1.0 / (c * n)), 0.0)
+            w = np.zeros(len(basis))
+            for corner in CORNERS if len(k) else ():
+                search = _newton(w, basis, penalty, len(k), max_iter)
+                [(w, _)] = _search([search], lambda asked: [_loss_sums(k, y, terms, corner) for terms in asked.values()])
+            problems.append(_Problem(space, basis, penalty, n, w))
+
+    _solve(data.select("x", "y", "fold"), problems, max_iter)
+    fits = []
+    for p in problems:
+        terms = p.terms()
+        detector = Detector(
+            means=p.space.means.tolist(), scales=p.space.scales.tolist(), landmarks=p.space.marks.tolist(),
+            alphas=terms[:-1].tolist(), intercept=float(terms[-1]), gamma=gamma, sigmoid_a=-1.0, sigmoid_b=0.0,
+        )
+        fits.append(Fit(detector, p.support))
+    return fits
 
 
 def fit_detector(
@@ -167,30 +332,18 @@ def fit_detector(
     With ``calibration`` rows, the sigmoid is fitted on their margins;
     otherwise on the training margins.  A given ``sigmoid`` is taken as it is.
     """
-    means, scales = fit_scaler(train)
-    gamma = float(gamma) if gamma is not None else 1.0 / len(FEATURES)
+    rows = train.select("row_id", "label", *FEATURES).cache()
+    [fit] = fit_detectors(rows, [c], gamma=gamma, landmarks=landmarks, seed=seed, max_iter=max_iter)
+    if sigmoid is None:
+        sigmoid = calibrate_detector(fit.detector, rows if calibration is None else calibration)
+    fit.detector.sigmoid_a, fit.detector.sigmoid_b = sigmoid
+    rows.unpersist()
+    return fit
 
-    y = F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("y")
-    train_z = standardize(train, means, scales).select("row_id", "label", "z", y).cache()
-    n = train_z.count()
-    marks = _landmarks(train_z, landmarks, seed)
-    terms = _fit_terms(train_z, n, marks, gamma, c, seed, max_iter)
-    train_z.unpersist()
-    det = Detector(
-        means=means, scales=scales, landmarks=marks.tolist(), alphas=terms[:-1].tolist(),
-        intercept=float(terms[-1]), gamma=gamma, sigmoid_a=-1.0, sigmoid_b=0.0,
-    )
 
-    train_margins = train.select(F.col("label").cast("int").alias("label"), margin(det).alias("margin")).cache()
-    signed = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
-    sv = train_margins.groupBy("label").agg(F.count_if(signed <= 1).alias("n")).collect()
-    support = {int(r["label"]): int(r["n"]) for r in sv}
-    if sigmoid is None:
-        held = train_margins if calibration is None else calibration.select("label", margin(det).alias("margin"))
-        sigmoid = calibrate(held)
-    det.sigmoid_a, det.sigmoid_b = sigmoid
-    train_margins.unpersist()
-    return Fit(det, support)
+def calibrate_detector(detector: Detector, rows: DataFrame) -> tuple[float, float]:
+    """The sigmoid of a detector, fitted on its margins of labelled ``rows``."""
+    return calibrate(rows.select("label", margin(detector).alias("margin")))
 
 
 def calibrate(scored: DataFrame, iterations: int = 25) -> tuple[float, float]:

@@ -198,14 +198,11 @@ def _metric_rows(scored: DataFrame, n_train: int) -> list[tuple[str, float]]:
 def cross_validation(labelled: DataFrame, k: int = 5, seed: int = 42, c: float = TR.DEFAULT_C) -> list[tuple[str, int, float]]:
     """Stratified k-fold accuracy, the scaler and classifier fitted inside
     each fold on the other folds only."""
-    folded = DS.folds(labelled, k, seed).cache()
+    folded = DS.folds(labelled, k, seed).select("row_id", "label", "fold", *FEATURES).cache()
     out = []
-    for f in range(1, k + 1):
-        train = folded.where(F.col("fold") != f)
-        test = folded.where(F.col("fold") == f)
-        # Accuracy only needs the side of the margin, not a probability.
-        fit = TR.fit_detector(train, c=c, seed=seed, sigmoid=(-1.0, 0.0))
-        acc = ME.accuracy(MD.score(test, fit.detector)).first()
+    # Accuracy only needs the side of the margin, not a probability, so the fits are not calibrated.
+    for f, fit in enumerate(TR.fit_detectors(folded, [c], left_out=range(1, k + 1), seed=seed), 1):
+        acc = ME.accuracy(MD.score(folded.where(F.col("fold") == f), fit.detector)).first()
         out.append((str(f), int(acc["rows"]), float(acc["accuracy"]) if acc["accuracy"] is not None else None))
     folded.unpersist()
     return out

@@ -140,3 +140,22 @@ def test_calibration_beats_the_class_share_on_held_out_rows(spark, sf_dir):
     share = scored.agg(F.avg("label")).first()[0]
     constant = -(share * math.log(share) + (1 - share) * math.log(1 - share))
     assert scored.agg(loss).first()[0] < constant
+
+
+def test_fits_made_together_equal_fits_made_alone(spark, sf_dir):
+    folded = DS.folds(read_table(spark, sf_dir, "labelled_windows"), 3).cache()
+    together = TR.fit_detectors(folded, [0.2, 10.0], left_out=[1, 3])
+    for fit, (fold, c) in zip(together, [(1, 0.2), (1, 10.0), (3, 0.2), (3, 10.0)], strict=True):
+        alone = TR.fit_detector(folded.where(F.col("fold") != fold), c=c, sigmoid=(-1.0, 0.0))
+        assert fit.detector.means == pytest.approx(alone.detector.means) and fit.support_vectors.keys() == {0, 1}
+        both = folded.select(MD.margin(fit.detector).alias("a"), MD.margin(alone.detector).alias("b"))
+        off = both.agg(F.avg(F.abs(F.col("a") - F.col("b"))), F.avg(F.abs("b"))).first()
+        assert off[0] < 0.02 * off[1]
+
+
+def test_passes_over_all_rows_do_not_grow_with_folds_or_penalties(spark, sf_dir, monkeypatch):
+    folded = DS.folds(read_table(spark, sf_dir, "labelled_windows")).cache()
+    passes, plain = [], TR._within_reach
+    monkeypatch.setattr(TR, "_within_reach", lambda rows, asked: passes.append(len(asked)) or plain(rows, asked))
+    assert len(TR.fit_detectors(folded, [0.2, 10.0], left_out=range(1, 6))) == 10
+    assert passes[0] == 10 and len(passes) <= 4
