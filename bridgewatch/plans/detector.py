@@ -248,8 +248,11 @@ def select_detector(
     store.write(FT.window_features(FT.origin(clean_transfers(spark, data_dir))), "live")
     live = store.read("live")
     detectors = {"current": _stored(spark, data_dir)}
-    for c in sorted(penalties):
-        detectors[f"fit_{c:g}"] = TR.fit_detector(train, c=c, seed=seed, calibration=test).detector
+    train = train.select("row_id", "label", *FEATURES).cache()
+    for c, fit in zip(sorted(penalties), TR.fit_detectors(train, sorted(penalties), seed=seed)):
+        fit.detector.sigmoid_a, fit.detector.sigmoid_b = TR.calibrate_detector(fit.detector, test)
+        detectors[f"fit_{c:g}"] = fit.detector
+    train.unpersist()
 
     compared = []
     for name, detector in detectors.items():
