@@ -142,8 +142,15 @@ def test_calibration_beats_the_class_share_on_held_out_rows(spark, sf_dir):
     assert scored.agg(loss).first()[0] < constant
 
 
-def test_fits_made_together_equal_fits_made_alone(spark, sf_dir):
-    folded = DS.folds(read_table(spark, sf_dir, "labelled_windows"), 3).cache()
+def _two_clouds(spark, rows=3000):
+    """Made-up labelled windows: two overlapping clouds of features."""
+    label = (F.col("id") % 2).cast("int")
+    features = [(F.randn(i) + 1.2 * label).alias(f) for i, f in enumerate(FEATURES)]
+    return spark.range(0, rows, 1, 4).select(F.col("id").alias("row_id"), label.alias("label"), *features)
+
+
+def test_fits_made_together_equal_fits_made_alone(spark):
+    folded = DS.folds(_two_clouds(spark), 3).cache()
     together = TR.fit_detectors(folded, [0.2, 10.0], left_out=[1, 3])
     for fit, (fold, c) in zip(together, [(1, 0.2), (1, 10.0), (3, 0.2), (3, 10.0)], strict=True):
         alone = TR.fit_detector(folded.where(F.col("fold") != fold), c=c, sigmoid=(-1.0, 0.0))
@@ -153,8 +160,8 @@ def test_fits_made_together_equal_fits_made_alone(spark, sf_dir):
         assert off[0] < 0.02 * off[1]
 
 
-def test_passes_over_all_rows_do_not_grow_with_folds_or_penalties(spark, sf_dir, monkeypatch):
-    folded = DS.folds(read_table(spark, sf_dir, "labelled_windows")).cache()
+def test_passes_over_all_rows_do_not_grow_with_folds_or_penalties(spark, monkeypatch):
+    folded = DS.folds(_two_clouds(spark)).cache()
     passes, plain = [], TR._within_reach
     monkeypatch.setattr(TR, "_within_reach", lambda rows, asked: passes.append(len(asked)) or plain(rows, asked))
     assert len(TR.fit_detectors(folded, [0.2, 10.0], left_out=range(1, 6))) == 10
