daily_bridge_run: read each feed once, not once for every day

Symptom: a run over several days scanned both whole feeds three times for each day: for refused copies, for new events and for the row count.
Evidence: over 128,064 feed rows of 15 days, the job read 7,173,755 rows; the scans for refused copies and new events alone read 3.7 million.
Fix: the feeds are written apart by landing day in one pass, each day's run opens only its own folder, and the row counts come from the pass that lists the days.
Effect: at 1 GB of input CPU 3090 -> 1622 s, shuffle 7.63 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 9.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 240 -> 268 MB; at 6 GB of input CPU 11003 -> 5814 s, shuffle 66.51 -> 66.52 GB, spill 0.00 -> 0.00 GB, read 68.90 -> 62.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 3601 -> 2953 s, shuffle 7.64 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 9.86 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 245 -> 268 MB.

@@ -67,26 +67,39 @@ def daily_bridge_run(spark: SparkSession, data_dir: str, folder: str | None = No
     detector = MD.load_detector(t.model_terms)
     done = {run["run_day"] for run in state.runs()}
     landed = t.pushed_transfers.select("landed_at").union(t.polled_transfers.select("landed_at"))
-    days = sorted(row["day"] for row in landed.select(F.to_date("landed_at").alias("day")).distinct().collect())
-    for day in days:
-        if day not in done:
-            run_day(state, t.pushed_transfers, t.polled_transfers, detector, day, bridge, zero)
+    rows_read = {row["day"]: row["count"] for row in landed.groupBy(F.to_date("landed_at").alias("day")).count().collect()}
+    days = [day for day in sorted(rows_read) if day not in done]
+    if days:
+        work = RunStore(spark, "daily-bridge-run")
+        pushed, polled = (
+            _by_landing_day(feed, days[0], work, name) for name, feed in (("pushed", t.pushed_transfers), ("polled", t.polled_transfers))
+        )
+        for day in days:
+            on_day = F.col("landing_day") == F.lit(day)
+            run_day(state, pushed.where(on_day), polled.where(on_day), rows_read[day], detector, day, bridge, zero)
     return state.report()
 
 
+def _by_landing_day(feed: DataFrame, first: dt.date, work: RunStore, name: str) -> DataFrame:
+    """What landed from the day ``first`` on, in a folder for each day, so that
+    a day's run opens no other day's files.  Feeds grow as rows land, so a task
+    meets few days and writes few files without an exchange."""
+    by_day = feed.where(F.col("landed_at") >= F.lit(first)).withColumn("landing_day", F.to_date("landed_at"))
+    work.write(by_day, name, partition_by=["landing_day"])
+    return work.read(name, by_day.schema)
+
+
 def run_day(
-    state: LastingTables, pushed: DataFrame, polled: DataFrame, detector: MD.Detector, day: dt.date, bridge: str = BRIDGE, zero: str = ZERO
+    state: LastingTables, pushed: DataFrame, polled: DataFrame, rows_read: int, detector: MD.Detector, day: dt.date,
+    bridge: str = BRIDGE, zero: str = ZERO,
 ) -> None:
-    """Take in what landed on one day.
+    """Take in what landed on one day: ``rows_read`` rows of both feeds.
 
     New events and the actions they owe are added, and only the windows that
     gained an event are scored again, over all of their events.  Stored events
     are looked up by the days on which the new ones happened, not as a whole.
     """
     folder, work = state.new_folder(), RunStore(state.spark, "daily-bridge-run")
-    begin = dt.datetime.combine(day, dt.time())
-    on_day = (F.col("landed_at") >= F.lit(begin)) & (F.col("landed_at") < F.lit(begin + dt.timedelta(days=1)))
-    pushed, polled = pushed.where(on_day), polled.where(on_day)
     state.write(IG.quarantine(pushed, polled), "quarantine", folder)
 
     work.write(IG.ingest_transfers(pushed, polled).withColumn("day", F.to_date("ts")), "arrived")
@@ -109,7 +122,7 @@ def run_day(
     state.write(detect(affected, detector).withColumn("run_day", F.lit(day)), "alerts", folder)
 
     counted = {
-        "rows_read": pushed.select("chain").union(polled.select("chain")), "new_events": new,
+        "new_events": new,
         "new_actions": state.spark.read.schema(_STORED_ACTIONS).parquet(f"{state.root}/actions/{folder}"),
         "windows_changed": changed, "attack_alerts": stored_alerts(state, also=folder).where("prediction = 1"),
     }
@@ -117,7 +130,7 @@ def run_day(
     for name, rows in counted.items():
         count = rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
         counts = count if counts is None else counts.union(count)
-    found = {row["name"]: row["n"] for row in counts.collect()}
+    found = {"rows_read": rows_read} | {row["name"]: row["n"] for row in counts.collect()}
     state.record(folder, [day, *(found[name] for name in RUN_LOG.fieldNames()[1:])])
 
 

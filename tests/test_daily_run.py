@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bridgewatch.operators import model as MD
 from bridgewatch.plans import alerts, bridge, daily, ingest
 from bridgewatch.plans.common import clean_transfers, tables
+from bridgewatch.schemas import TABLES
 from bridgewatch.session import new_run_dir
 from bridgewatch.sources.lasting import LastingTables
 
@@ -69,3 +70,29 @@ def test_log_counts_what_each_day_changed(spark, small_dir, interrupted):
     assert sum(r.new_events for r in log if r.run_day <= day) == known.count()
     attacks = alerts.detect(known, MD.load_detector(t.model_terms)).where("prediction = 1").count()
     assert attacks == next(r.attack_alerts for r in log if r.run_day == day)
+
+
+def test_each_feed_is_read_once_whatever_the_number_of_days(spark):
+    """Copies of made-up events land on three days, out of order and repeated."""
+    copy = F.struct(F.lit("0xA1").alias("from"), F.lit("0xB2").alias("to"), F.lit("5").alias("value"))
+    rows = [(seq, f"2024-01-0{day} 23:59:59.999") for seq, day in ((1, 3), (1, 1), (1, 1), (2, 2), (3, 3), (3, 2), (4, 1))]
+    feed = spark.createDataFrame(rows, "seq long, landed string").select(
+        F.concat(F.lit("0x"), "seq").alias("transaction_hash"), F.lit("origin").alias("chain"), F.lit(0).cast("long").alias("log_index"),
+        F.col("seq").alias("block_number"), F.timestamp_seconds(F.lit(1704067200) + F.col("seq")).alias("ts"),
+        F.col("landed").cast("timestamp").alias("landed_at"), copy.alias("return_values"),
+    )
+    folder = new_run_dir(spark, "daily-feeds")
+    feed.write.parquet(f"{folder}/pushed_transfers.parquet")
+    feed.where("seq = 9").write.parquet(f"{folder}/polled_transfers.parquet")
+    terms = [(kind, i, 1.0, None) for kind in ("mean", "scale") for i in range(14)]
+    terms += [("landmark", 0, 1.0, [0.0] * 14)] + [(kind, 0, 1.0, None) for kind in ("intercept", "gamma", "sigmoid_a", "sigmoid_b")]
+    spark.createDataFrame(terms, TABLES["model_terms"]).write.parquet(f"{folder}/model_terms.parquet")
+
+    used, whole = [], daily.run_day
+    patch = pytest.MonkeyPatch()
+    patch.setattr(daily, "run_day", lambda state, pushed, polled, *rest: (used.extend([pushed, polled]), whole(state, pushed, polled, *rest)))
+    log = daily.daily_bridge_run(spark, folder).orderBy("run_day").collect()
+    patch.undo()
+    assert [(r.run_day.day, r.rows_read, r.new_events, r.windows_changed) for r in log] == [(1, 3, 2, 1), (2, 2, 2, 1), (3, 2, 0, 0)]
+    opened = [file for frame in used for file in frame.inputFiles()]
+    assert opened and not any("_transfers.parquet" in file for file in opened)
