@@ -117,29 +117,25 @@ def reconcile_settled_logs(
     key = ["chain", "transaction_hash", "log_index"]
     event = ["chain", F.lower("transaction_hash").alias("transaction_hash"), "log_index"]
     logs = settled.where(bridge_token_logs(tokens)).select(
-        *event, F.struct(F.lower("sender").alias("sender"), F.lower("receiver").alias("receiver")).alias("parties"),
+        *event, F.lower("sender").alias("sender"), F.lower("receiver").alias("receiver"),
         hex_uint256_text(F.substring("data", 3, 64)).alias("log_amount"),
     )
     amount = F.regexp_replace("return_values.value", "^0+(?=.)", "")
     # Of two amounts without leading zeros the longer is the larger.
-    sized = F.struct(F.length(amount).alias("digits"), amount.alias("amount"))
+    digits = F.length(amount)
     largest = F.struct(F.lit(len(_LARGEST_AMOUNT)), F.lit(_LARGEST_AMOUNT))
-    parties = F.struct(F.lower("return_values.from").alias("sender"), F.lower("return_values.to").alias("receiver"))
     copies = pushed.select(*event, "return_values").unionByName(polled.select(*event, "return_values")).where(
         F.col("return_values.from").isNotNull() & F.col("return_values.to").isNotNull()
-        & F.col("return_values.value").rlike(r"^[0-9]+\z") & (sized <= largest)
+        & F.col("return_values.value").rlike(r"^[0-9]+\z") & (F.struct(digits, amount) <= largest)
     )
-    sender, receiver = parties["sender"], parties["receiver"]
-    # All copies agree with the log if the smallest and the largest value do.
-    delivered = copies.groupBy(*key).agg(
-        F.min(sized).alias("least"), F.max(sized).alias("most"),
-        F.struct(F.min(sender).alias("sender"), F.min(receiver).alias("receiver")).alias("first"),
-        F.struct(F.max(sender).alias("sender"), F.max(receiver).alias("receiver")).alias("last"),
-    )
-    agree = (
-        (F.col("least.amount") == F.col("log_amount")) & (F.col("most.amount") == F.col("log_amount"))
-        & (F.col("first") == F.col("parties")) & (F.col("last") == F.col("parties"))
+    copy = F.struct(
+        digits.alias("digits"), amount.alias("amount"),
+        F.lower("return_values.from").alias("sender"), F.lower("return_values.to").alias("receiver"),
     )
+    # All copies agree with the log if the first and the last of them in order do.
+    delivered = copies.groupBy(*key).agg(F.min(copy).alias("least"), F.max(copy).alias("most"))
+    log = F.struct(F.length("log_amount").alias("digits"), F.col("log_amount").alias("amount"), "sender", "receiver")
+    agree = (F.col("least") == log) & (F.col("most") == log)
     side = F.when(F.col("least").isNull(), "log_only").when(F.col("log_amount").isNull(), "feed_only").when(~agree, "mismatch")
     return logs.join(delivered, key, "full_outer").withColumn("side", side).where("side IS NOT NULL").select(
         *key, "side", "log_amount", F.col("least.amount").alias("feed_amount")

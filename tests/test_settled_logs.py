@@ -149,3 +149,21 @@ def test_settled_logs_against_both_feeds(spark, folder, request):
     settled = t.settled_logs.select(*SETTLED_LOGS.fieldNames()).collect()
     got = ledger.reconcile_settled_logs(spark, data_dir).collect()
     assert sorted(map(tuple, got), key=repr) == plain_reconciled(settled, copies) and got
+
+
+def test_each_copy_is_grouped_as_one_value(spark):
+    """Values grouped apart each add to what the exchange carries."""
+    logs = [log(n, n) for n in range(3)]
+    logs.append((*log(3, 3)[:6], None, BRIDGE, word(5)))
+    pairs = [(0, 1, 2), (0, 2, 1), (1, 1, None), (1, 1, None), (2, 1, None), (2, 0, None), (3, 1, None)]
+    copies = [
+        (tx_hash(n), "origin", 0, n, START, START, (addr(a), BRIDGE if b is None else addr(b), "5")) for n, a, b in pairs
+    ]
+    feed = spark.createDataFrame(copies, FEED)
+    got = reconcile_settled_logs(spark.createDataFrame(logs, SETTLED_LOGS), feed, feed)
+    assert {r.transaction_hash: (r.side, r.log_amount, r.feed_amount) for r in got.collect()} == {
+        tx_hash(n): ("mismatch", "5", "5") for n in (0, 2, 3)
+    }
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    first = next(line for line in plan.splitlines() if "functions=[partial_" in line)
+    assert first.count("partial_") == 2
